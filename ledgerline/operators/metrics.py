@@ -37,7 +37,8 @@ from ledgerline.operators.common import (
     union_all,
 )
 
-ACTIVE = F.col("status") == "active"
+def _active():
+    return F.col("status") == "active"
 
 
 def subscription_monthly_value(t: Tables) -> DataFrame:
@@ -58,7 +59,7 @@ def mrr_summary(t: Tables) -> DataFrame:
     ARR is the rounded exact annual sum; MRR is that unrounded sum / 12, so ARR can
     differ from 12 x MRR. With no active rows the single row is (NULL, NULL, 0).
     """
-    active = priced(t.subscriptions.filter(ACTIVE), t.plans)
+    active = priced(t.subscriptions.filter(_active()), t.plans)
     total = active.agg(F.sum("annual_value").alias("annual"), F.count(F.lit(1)).alias("n"))
     return total.select(
         mrr_from_annual(F.col("annual")).alias("mrr"),
@@ -141,7 +142,7 @@ def arpu(t: Tables) -> DataFrame:
     ``customers`` counts subscriptions. The Overall row comes from a global aggregate,
     so it exists (0, NULL) even on empty input. Sorted by arpu descending, NULL first.
     """
-    active = priced(t.subscriptions.filter(ACTIVE), t.plans).select("plan", "annual_value")
+    active = priced(t.subscriptions.filter(_active()), t.plans).select("plan", "annual_value")
     per_plan = active.groupBy("plan").agg(F.sum("annual_value").alias("annual"), F.count(F.lit(1)).alias("n"))
     overall = active.agg(F.sum("annual_value").alias("annual"), F.count(F.lit(1)).alias("n")).select(
         F.lit("Overall").alias("plan"), "annual", "n"
@@ -162,7 +163,7 @@ def net_revenue_retention(t: Tables) -> DataFrame:
     subs = priced(t.subscriptions, t.plans)
     per_month = subs.groupBy(month_of(F.col("started_at")).alias("month")).agg(
         F.sum("annual_value").alias("start_a"),
-        F.sum(F.when(ACTIVE, F.col("annual_value"))).alias("kept_a"),
+        F.sum(F.when(_active(), F.col("annual_value"))).alias("kept_a"),
     )
     kept = F.coalesce(F.col("kept_a"), F.lit(0))
     return per_month.select(
@@ -280,9 +281,12 @@ def revenue_by_country(t: Tables) -> DataFrame:
     Payments are reduced per customer first, joined to customers, then grouped by the
     stored country (NULL is its own group).
     """
-    revenue = succeeded_by_customer(t.payments_once).join(
-        t.customers.select(F.col("id").alias("customer_id"), "country"), "customer_id"
-    )
+    return country_revenue(succeeded_by_customer(t.payments_once), t.customers)
+
+
+def country_revenue(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
+    """Country rows from per-customer (customer_id, revenue, payments) totals."""
+    revenue = per_customer.join(customers.select(F.col("id").alias("customer_id"), "country"), "customer_id")
     per_country = revenue.groupBy("country").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("payments").alias("total_payments"),
@@ -301,7 +305,7 @@ def revenue_by_country(t: Tables) -> DataFrame:
 def mrr_by_country(t: Tables) -> DataFrame:
     """Current MRR, ARR and active subscriptions per stored customer country."""
     per_customer = (
-        priced(t.subscriptions.filter(ACTIVE), t.plans)
+        priced(t.subscriptions.filter(_active()), t.plans)
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("annual_value").alias("annual"))
     )
