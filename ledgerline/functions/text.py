@@ -9,14 +9,15 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _email_key(s: pd.Series) -> pd.Series:
     return s.str.strip().str.normalize("NFC").str.lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _name_key(s: pd.Series) -> pd.Series:
     return s.str.strip().str.replace(r"\s+", " ", regex=True).str.normalize("NFC").str.lower()
 

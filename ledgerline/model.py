@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -149,23 +148,47 @@ UNIQUE = (("customers", "email"), ("plans", "name"))
 REPEATED = ("payments", "lifecycle_events", "plan_changes")
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The seven source tables of one snapshot, as lazy DataFrames."""
-
-    plans: DataFrame
-    customers: DataFrame
-    subscriptions: DataFrame
-    invoices: DataFrame
-    payments: DataFrame
-    lifecycle_events: DataFrame
-    plan_changes: DataFrame
+    """The seven source tables of one snapshot, as lazy DataFrames.
+
+    A table may be given as a DataFrame or as a zero-argument loader; a loader runs on
+    first use only, so a report never lists or checks files of tables it does not read.
+    """
+
+    def __init__(self, **frames):
+        unknown = set(frames) - set(TABLE_NAMES)
+        if unknown:
+            raise ValueError(f"unknown tables: {sorted(unknown)}")
+        self._sources = frames
+        self._cache: dict[str, DataFrame] = {}
+
+    def get(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            if name not in self._sources:
+                raise KeyError(f"table {name} was not given")
+            source = self._sources[name]
+            self._cache[name] = source() if callable(source) else source
+        return self._cache[name]
+
+    plans = property(lambda self: self.get("plans"))
+    customers = property(lambda self: self.get("customers"))
+    subscriptions = property(lambda self: self.get("subscriptions"))
+    invoices = property(lambda self: self.get("invoices"))
+    payments = property(lambda self: self.get("payments"))
+    lifecycle_events = property(lambda self: self.get("lifecycle_events"))
+    plan_changes = property(lambda self: self.get("plan_changes"))
+
+    def names(self) -> list[str]:
+        return [n for n in TABLE_NAMES if n in self._sources]
 
     def items(self):
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, self.get(name)) for name in self.names()]
 
-    def with_table(self, name: str, df: DataFrame) -> "Tables":
-        return replace(self, **{name: df})
+    def with_table(self, name: str, df) -> "Tables":
+        frames = dict(self._sources)
+        frames.update({k: v for k, v in self._cache.items()})
+        frames[name] = df
+        return Tables(**frames)
 
     def register(self, prefix: str = "") -> "Tables":
         """Expose every table to SQL as a temporary view named after it."""

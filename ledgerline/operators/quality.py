@@ -55,7 +55,7 @@ def check_not_null(t: Tables) -> DataFrame:
 
 def check_unique(t: Tables) -> DataFrame:
     """Repeated values of every id, customers.email and plans.name (exact match)."""
-    checks = [(table, "id") for table, _ in t.items()] + list(UNIQUE)
+    checks = [(table, "id") for table in t.names()] + list(UNIQUE)
     parts = []
     for table, column in checks:
         counts = (

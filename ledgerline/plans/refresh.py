@@ -96,7 +96,7 @@ def validate_and_quarantine(store: TableStore, t: Tables) -> DataFrame:
         ).withColumn("quarantined", F.size("rules") > 0)
         path = f"{store.root}/quarantine/{table}-{uuid.uuid4().hex[:12]}"
         counted.write.partitionBy("quarantined").parquet(path)
-        store._commit(f"quarantine_{table}", "replace", path, "parquet")
+        store.commit(f"quarantine_{table}", "replace", path, "parquet")
         got = obs.get
         summary.extend((table, r, int(got[r])) for r in RULES if got[r])
     return store.spark.createDataFrame(summary, "table_name string, rule string, rows bigint")

@@ -6,7 +6,9 @@ files listed by the log, so a write that stops half-way is never read, and the p
 version stays readable until the new one commits. A ``replace`` starts a new file set;
 an ``append`` adds a folder to the current set without copying the table.
 
-The log is a small JSON table; reading it is the only driver-side read.
+The log is a small JSON table; reading it is the only driver-side read. A store
+object reads the log once and then tracks its own commits, so one job at a time
+should write through a given store.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.model import SCHEMAS, Tables
 
@@ -30,6 +31,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: list[tuple] | None = None
 
     @property
     def log_path(self) -> str:
@@ -41,12 +43,15 @@ class TableStore:
         except AnalysisException:
             return None
 
+    def _all_entries(self) -> list[tuple]:
+        if self._known is None:
+            log = self._log()
+            rows = [] if log is None else log.select("name", "seq", "mode", "path", "format").collect()
+            self._known = [(r.name, r.seq, r.mode, r.path, r.format) for r in rows]
+        return self._known
+
     def _entries(self, name: str) -> list[tuple[int, str, str, str]]:
-        log = self._log()
-        if log is None:
-            return []
-        rows = log.filter(F.col("name") == name).select("seq", "mode", "path", "format").collect()
-        return sorted((r.seq, r.mode, r.path, r.format) for r in rows)
+        return sorted(e[1:] for e in self._all_entries() if e[0] == name)
 
     def files(self, name: str) -> tuple[list[str], str | None]:
         """Folders of the current file set of a table and their format."""
@@ -73,12 +78,17 @@ class TableStore:
             reader = reader.schema(SCHEMAS[name])
         return reader.load(paths)
 
-    def _commit(self, name: str, mode: str, path: str, fmt: str) -> None:
-        seq = int(datetime.now(timezone.utc).timestamp() * 1_000_000)
-        entry = self.spark.createDataFrame(
-            [(name, seq, mode, path, fmt, datetime.now(timezone.utc))], LOG_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").json(self.log_path)
+    def commit(self, name: str, mode: str, path: str, fmt: str) -> None:
+        """Record a folder that is fully written as a replace or append of a table."""
+        self._commit_many([(name, mode, path, fmt)])
+
+    def _commit_many(self, entries) -> None:
+        """Append log rows for committed writes, in one small JSON file."""
+        now = datetime.now(timezone.utc)
+        base = int(now.timestamp() * 1_000_000)
+        rows = [(name, base + i, mode, path, fmt, now) for i, (name, mode, path, fmt) in enumerate(entries)]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        self._all_entries().extend(r[:5] for r in rows)
 
     def has_tag(self, name: str, tag: str) -> bool:
         """Whether a write tagged ``tag`` (for example a stream epoch) is committed."""
@@ -91,7 +101,7 @@ class TableStore:
         for key, value in options.items():
             writer = writer.option(key, value)
         writer.save(path)
-        self._commit(name, mode, path, fmt)
+        self.commit(name, mode, path, fmt)
         return path
 
     def replace(self, name: str, df: DataFrame, fmt: str = "parquet", tag: str | None = None, **options) -> str:
@@ -105,7 +115,7 @@ class TableStore:
     def tables(self, source: Tables) -> Tables:
         """The source bundle with every table the store holds taken from the store."""
         out = source
-        for name, _ in source.items():
+        for name in source.names():
             if self.exists(name):
                 out = out.with_table(name, self.read(name))
         return out
@@ -113,6 +123,6 @@ class TableStore:
     def seed(self, location: str, names, fmt: str = "parquet") -> None:
         """Register source tables ``<location>/<name>.<fmt>`` as the first version of
         each table, without copying them."""
-        for name in names:
-            if not self.exists(name):
-                self._commit(name, "replace", os.path.join(location, f"{name}.{fmt}"), fmt)
+        missing = [n for n in names if not self.exists(n)]
+        if missing:
+            self._commit_many([(n, "replace", os.path.join(location, f"{n}.{fmt}"), fmt) for n in missing])

@@ -42,12 +42,15 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 def load_tables(spark: SparkSession, location: str, fmt: str = "parquet", register: bool = False) -> Tables:
     """Load the seven tables stored as ``<location>/<name>.<fmt>``.
 
-    The session time zone is set to UTC because months and dates are UTC calendar
+    Each table is read and checked when first used. The session time zone is set to UTC because months and dates are UTC calendar
     values. With ``register=True`` each table is also a temporary view named after it.
     """
     use_utc(spark)
-    frames = {name: read_table(spark, table_path(location, name, fmt), name, fmt) for name in TABLE_NAMES}
-    tables = Tables(**frames)
+
+    def loader(name):
+        return lambda: read_table(spark, table_path(location, name, fmt), name, fmt)
+
+    tables = Tables(**{name: loader(name) for name in TABLE_NAMES})
     if register:
         tables.register()
     return tables
