@@ -164,13 +164,14 @@ def _completed(store: TableStore, as_of: datetime) -> dict[str, int]:
     return {r.stage: int(r.rows_out) for r in rows}
 
 
-def daily_refresh(store: TableStore, location: str, as_of: datetime = AS_OF) -> DataFrame:
+def daily_refresh(store: TableStore, location: str, as_of: datetime = AS_OF, until: str | None = None) -> DataFrame:
     """Load, validate, bill, refresh lifecycle events and publish metrics for one as_of.
 
     Each stage reads the tables as the earlier stages left them in the store. A stage
     is recorded in the stage log only after its writes commit; a restarted run skips
     recorded stages, so it ends with the same tables and publication as an
-    uninterrupted one, and a second complete run inserts nothing.
+    uninterrupted one, and a second complete run inserts nothing. ``until`` stops after
+    the named stage (the remaining stages run on the next call).
     """
     spark = store.spark
     source = load_tables(spark, location)
@@ -195,6 +196,9 @@ def daily_refresh(store: TableStore, location: str, as_of: datetime = AS_OF) ->
             spark.createDataFrame([(as_of, stage, order, rows)], STAGE_LOG_SCHEMA),
         )
         done[stage] = rows
+        if stage == until:
+            break
     return spark.createDataFrame(
-        [(s, i, done[s]) for i, s in enumerate(STAGES, start=1)], "stage string, stage_order int, rows_out bigint"
+        [(s, i, done[s]) for i, s in enumerate(STAGES, start=1) if s in done],
+        "stage string, stage_order int, rows_out bigint",
     )
