@@ -30,7 +30,11 @@ def running_mrr(t: Tables) -> DataFrame:
 
     Only the output is floored; the running total itself keeps negative values.
     """
-    movement = metrics.mrr_movement(t)
+    return running_total(metrics.mrr_movement(t))
+
+
+def running_total(movement: DataFrame) -> DataFrame:
+    """Running MRR over rows of an MRR bridge (one row per month)."""
     step = F.col("new_mrr") + F.col("expansion_mrr") - F.col("contraction_mrr") - F.col("churned_mrr")
     w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return movement.select(
