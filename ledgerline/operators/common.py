@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import annual_value
@@ -51,3 +51,39 @@ def union_all(frames):
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
     return out
+
+
+def running_max_before(line: DataFrame, key: str, time_col: str, order: list, value: str,
+                       count_value: str | None = None) -> DataFrame:
+    """Per ``key``, for every row ordered by ``order``: the maximum of ``value`` over the
+    rows before it (``prev_max``) and, optionally, the number of non-NULL
+    ``count_value`` up to and including it (``seen``).
+
+    A plain window over ``key`` would put all rows of one key in one task. Instead the
+    time line is cut into calendar months of ``time_col``: one aggregation gives each
+    (key, month) its maximum and count, a window over the few month rows of a key gives
+    the prefix before each month, and a window over (key, month) finishes the rows
+    inside the month. A key holding a large share of rows is spread over its months.
+    """
+    bucket = "_month"
+    with_bucket = line.withColumn(bucket, F.date_trunc("month", F.col(time_col)))
+    counted = count_value or value
+    per_month = with_bucket.groupBy(key, bucket).agg(
+        F.max(value).alias("_bmax"), F.count(counted).alias("_bcnt")
+    )
+    months = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_month.select(
+        key,
+        bucket,
+        F.max("_bmax").over(months).alias("_pmax"),
+        F.coalesce(F.sum("_bcnt").over(months), F.lit(0)).alias("_pcnt"),
+    )
+    inside = Window.partitionBy(key, bucket).orderBy(*order)
+    out = with_bucket.join(prefix, [key, bucket]).select(
+        *line.columns,
+        F.greatest(F.col("_pmax"), F.max(value).over(inside.rowsBetween(Window.unboundedPreceding, -1))).alias(
+            "prev_max"
+        ),
+        (F.col("_pcnt") + F.count(counted).over(inside.rowsBetween(Window.unboundedPreceding, 0))).alias("seen"),
+    )
+    return out

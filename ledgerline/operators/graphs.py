@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import email_key, name_key
 from ledgerline.model import AS_OF, Tables
+from ledgerline.operators.common import running_max_before
 from ledgerline.session import shared_dir
 
 MAX_ROUNDS = 64
@@ -114,8 +115,9 @@ def reactivation_parents(t: Tables, as_of: datetime = AS_OF) -> DataFrame:
     as_of is the latest one at or before S's start; ties go to the smallest P id.
     A cancellation becomes visible on the customer's time line at max(cancel, P's
     start) -- after P's own start when dirty data dates the cancellation earlier --
-    so one windowed running maximum finds the latest visible cancellation. The tie
-    is resolved by an equi-join on (customer, cancellation instant).
+    so a running maximum over the time line (per customer and month) finds the
+    latest visible cancellation. The tie is resolved by an equi-join on (customer,
+    cancellation instant).
     """
     subs = t.subscriptions.select(F.col("id").alias("sub_id"), "customer_id", "started_at", "cancelled_at")
     valid = F.col("cancelled_at").isNotNull() & (F.col("cancelled_at") <= F.lit(as_of))
@@ -130,12 +132,10 @@ def reactivation_parents(t: Tables, as_of: datetime = AS_OF) -> DataFrame:
     starts = subs.select(
         "customer_id", F.col("started_at").alias("pos"), F.lit(1).alias("kind"), "sub_id", F.lit(None).cast("timestamp").alias("c")
     )
-    w = Window.partitionBy("customer_id").orderBy("pos", "kind", "sub_id").rowsBetween(Window.unboundedPreceding, -1)
     latest = (
-        cancels.unionByName(starts)
-        .select("*", F.max("c").over(w).alias("latest_c"))
-        .filter((F.col("kind") == 1) & F.col("latest_c").isNotNull())
-        .select("customer_id", "sub_id", F.col("pos").alias("started_at"), "latest_c")
+        running_max_before(cancels.unionByName(starts), "customer_id", "pos", ["pos", "kind", "sub_id"], "c")
+        .filter((F.col("kind") == 1) & F.col("prev_max").isNotNull())
+        .select("customer_id", "sub_id", F.col("pos").alias("started_at"), F.col("prev_max").alias("latest_c"))
     )
     candidates = subs.filter(valid).select(
         "customer_id",

@@ -15,6 +15,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot customer's partition even when the join output feeds an aggregation
+    # on the same key (the split then costs one extra, pre-aggregated shuffle).
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep streaming deduplication and alert state off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
