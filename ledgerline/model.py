@@ -196,15 +196,15 @@ class Tables:
             df.createOrReplaceTempView(prefix + name)
         return self
 
-    # Repeated deliveries are identical, so one row per id is the logical table.
-    @property
-    def payments_once(self) -> DataFrame:
-        return self.payments.dropDuplicates(["id"])
-
-    @property
-    def events_once(self) -> DataFrame:
-        return self.lifecycle_events.dropDuplicates(["id"])
-
-    @property
-    def changes_once(self) -> DataFrame:
-        return self.plan_changes.dropDuplicates(["id"])
+    def once(self, name: str, *columns: str) -> DataFrame:
+        """One row per id of a table delivered with repeated identical rows, keeping
+        ``columns`` (all columns when none are named).
+
+        Rows with equal ids are identical copies, so a distinct over the id and the
+        needed columns is the deduplication. It plans as a hash aggregate whose keys
+        are those columns: filters on them are pushed below it into the scan, and only
+        the named columns are shuffled.
+        """
+        df = self.get(name)
+        cols = ["id", *[c for c in columns if c != "id"]] if columns else df.columns
+        return df.select(*cols).distinct()

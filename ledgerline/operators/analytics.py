@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import month_of, mrr_from_annual, pct, round_money, whole_days
 from ledgerline.functions.dates import MICROS_PER_DAY
 from ledgerline.model import AS_OF, Tables
-from ledgerline.operators.common import plan_catalogue, priced, succeeded_by_customer, union_all
+from ledgerline.operators.common import REVENUE_COLUMNS, plan_catalogue, priced, succeeded_by_customer, union_all
 from ledgerline.operators.lifecycle import changes_with_plans, proration_columns
 
 
@@ -31,7 +31,7 @@ def customer_360(t: Tables, as_of: datetime = AS_OF) -> DataFrame:
         F.max(F.when(F.col("cancelled_at") <= F.lit(as_of), F.col("cancelled_at"))).alias("last_cancelled_at"),
     )
     st = F.col("status")
-    per_pay = t.payments_once.groupBy("customer_id").agg(
+    per_pay = t.once("payments", "customer_id", "amount", "status").groupBy("customer_id").agg(
         F.sum(F.when(st == "succeeded", F.col("amount"))).alias("collected"),
         F.sum(F.when(st == "refunded", F.col("amount"))).alias("refunded"),
         F.count_if(st == "failed").alias("failed_attempts"),
@@ -65,7 +65,7 @@ def monthly_collected_revenue(t: Tables) -> DataFrame:
     customer, then month), which combines a heavy customer map-side.
     """
     st = F.col("status")
-    per_customer = t.payments_once.groupBy(month_of(F.col("processed_at")).alias("month"), "customer_id").agg(
+    per_customer = t.once("payments", "customer_id", "amount", "status", "processed_at").groupBy(month_of(F.col("processed_at")).alias("month"), "customer_id").agg(
         F.sum(F.when(st == "succeeded", F.col("amount"))).alias("collected"),
         F.sum(F.when(st == "refunded", F.col("amount"))).alias("refunded"),
         F.count_if(st == "failed").alias("failed"),
@@ -91,7 +91,7 @@ def dunning_queue(t: Tables, as_of: datetime = AS_OF) -> DataFrame:
     """Unpaid invoices with failed attempts and no success, with age and attempt history,
     ordered for recovery: most overdue first, then the largest amount."""
     st = F.col("status")
-    attempts = t.payments_once.groupBy("invoice_id").agg(
+    attempts = t.once("payments", "invoice_id", "status", "processed_at").groupBy("invoice_id").agg(
         F.count_if(st == "failed").alias("failed_attempts"),
         F.count_if(st.isin("succeeded", "refunded")).alias("successes"),
         F.max("processed_at").alias("last_attempt_at"),
@@ -173,7 +173,7 @@ def trial_conversion(t: Tables, as_of: datetime = AS_OF) -> DataFrame:
 def plan_change_summary(t: Tables) -> DataFrame:
     """Monthly upgrades, downgrades, signed proration total and MRR delta."""
     _, proration = proration_columns()
-    changes = changes_with_plans(t.changes_once, t.plans).filter(
+    changes = changes_with_plans(t.once("plan_changes"), t.plans).filter(
         F.col("old_price").isNotNull() & F.col("new_price").isNotNull()
     )
     per_month = changes.groupBy(month_of(F.col("changed_at")).alias("month")).agg(
@@ -197,7 +197,7 @@ def revenue_concentration(t: Tables, top: int = 100) -> DataFrame:
     The ranking is a distributed top-k; only the ``top`` rows and the one-row total
     meet in the final (tiny) window.
     """
-    per_customer = succeeded_by_customer(t.payments_once).select("customer_id", F.col("revenue").alias("collected"))
+    per_customer = succeeded_by_customer(t.once("payments", *REVENUE_COLUMNS)).select("customer_id", F.col("revenue").alias("collected"))
     leaders = (
         per_customer.join(t.customers.select(F.col("id").alias("customer_id"), "name"), "customer_id", "left")
         .orderBy(F.col("collected").desc(), F.col("customer_id").asc())
@@ -249,7 +249,7 @@ def renewals_due(t: Tables, as_of: datetime = AS_OF, window_days: int = 30) -> D
 def approx_paying_customers_by_month(t: Tables, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct paying customers per month (HyperLogLog++, relative standard
     deviation ``rsd``) with the exact succeeded amount."""
-    ok = t.payments_once.filter(F.col("status") == "succeeded")
+    ok = t.once("payments", "customer_id", "amount", "status", "processed_at").filter(F.col("status") == "succeeded")
     return ok.groupBy(month_of(F.col("processed_at")).alias("month")).agg(
         F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("paying_customers"),
         F.sum("amount").cast("decimal(20,2)").alias("succeeded_amount"),
@@ -259,7 +259,7 @@ def approx_paying_customers_by_month(t: Tables, rsd: float = 0.01) -> DataFrame:
 def approx_ltv_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 of collected revenue per customer, overall and per
     plan of the customer's earliest subscription (rank error about 1 / accuracy)."""
-    revenue = succeeded_by_customer(t.payments_once).select("customer_id", "revenue")
+    revenue = succeeded_by_customer(t.once("payments", *REVENUE_COLUMNS)).select("customer_id", "revenue")
     first_plan = t.subscriptions.groupBy("customer_id").agg(
         F.min_by("plan_id", F.struct("started_at", "id")).alias("plan_id")
     )
@@ -301,7 +301,7 @@ def revenue_in_reporting_currency(t: Tables, rates: DataFrame, default_currency:
     currency has no rate keep a NULL restated value, so they are visible, not dropped.
     """
     collected = (
-        t.payments_once.filter(F.col("status") == "succeeded")
+        t.once("payments", "invoice_id", "amount", "status").filter(F.col("status") == "succeeded")
         .groupBy("invoice_id")
         .agg(F.sum("amount").alias("collected"))
     )

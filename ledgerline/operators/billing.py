@@ -17,6 +17,8 @@ from ledgerline.model import AS_OF, Tables
 from ledgerline.operators.common import plan_catalogue
 
 SUCCESS = ("succeeded", "refunded")
+# Payment columns needed to settle invoices.
+ATTEMPT_COLUMNS = ("invoice_id", "status", "processed_at")
 
 
 def resolve_status(subscriptions: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
@@ -81,14 +83,14 @@ def billing_schedule(t: Tables, as_of: datetime = AS_OF) -> DataFrame:
     )
 
 
-def attempt_summary(payments_once: DataFrame) -> DataFrame:
+def attempt_summary(payments: DataFrame) -> DataFrame:
     """Per invoice: attempt count, earliest attempt, and earliest success.
 
     A refunded payment was collected first, so it counts as a success. Partial
     aggregation keeps the shuffle to one row per invoice and map task.
     """
     success = F.col("status").isin(*SUCCESS)
-    return payments_once.groupBy("invoice_id").agg(
+    return payments.groupBy("invoice_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.min("processed_at").alias("first_attempt_at"),
         F.min(F.when(success, F.col("processed_at"))).alias("first_success_at"),
@@ -126,7 +128,7 @@ def settle_invoices(t: Tables) -> DataFrame:
     Outcomes: paid_first_attempt, paid_on_retry, retries_exhausted (involuntary-churn
     risk), open (no attempt yet) and void. Payments of unknown invoices are ignored.
     """
-    settled = settle(t.invoices, attempt_summary(t.payments_once))
+    settled = settle(t.invoices, attempt_summary(t.once("payments", *ATTEMPT_COLUMNS)))
     return settled.select(
         F.col("id").alias("invoice_id"),
         "attempts",
@@ -176,7 +178,7 @@ def bill_due_periods(t: Tables, as_of: datetime = AS_OF) -> tuple[DataFrame, Dat
         F.col("period_start").cast("timestamp").alias("created_at"),
     )
     merged = t.invoices.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    settled = settle(merged, attempt_summary(t.payments_once))
+    settled = settle(merged, attempt_summary(t.once("payments", *ATTEMPT_COLUMNS)))
     invoices = settled.select(
         "id",
         "subscription_id",

@@ -57,7 +57,7 @@ def churn_features(t: Tables, at: datetime) -> DataFrame:
     moment = F.lit(at)
     live = live_at(t.subscriptions, at)
     st = F.col("status")
-    before = t.payments_once.filter(F.col("processed_at") < moment)
+    before = t.once("payments", "customer_id", "status", "processed_at").filter(F.col("processed_at") < moment)
     pay = before.groupBy("customer_id").agg(
         F.count_if(st == "failed").alias("failed_all"),
         F.count_if((st == "failed") & (F.col("processed_at") >= moment - F.expr("INTERVAL 90 DAYS"))).alias("failed_90d"),
@@ -69,7 +69,7 @@ def churn_features(t: Tables, at: datetime) -> DataFrame:
         F.count_if(F.col("cancelled_at").isNull() | (F.col("cancelled_at") >= moment)).alias("live_subs"),
     )
     et = F.lower(F.col("event_type"))
-    moves = t.events_once.filter(F.col("occurred_at") < moment).groupBy("customer_id").agg(
+    moves = t.once("lifecycle_events", "customer_id", "event_type", "occurred_at").filter(F.col("occurred_at") < moment).groupBy("customer_id").agg(
         F.count_if(et == "downgrade").alias("downgrades"),
         F.count_if(et == "upgrade").alias("upgrades"),
     )

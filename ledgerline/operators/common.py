@@ -33,14 +33,18 @@ def customer_names(customers: DataFrame) -> DataFrame:
     return customers.select(F.col("id").alias("customer_id"), "name", "country")
 
 
-def succeeded_by_customer(payments_once: DataFrame) -> DataFrame:
+# Payment columns needed for collected revenue per customer.
+REVENUE_COLUMNS = ("customer_id", "amount", "status")
+
+
+def succeeded_by_customer(payments: DataFrame) -> DataFrame:
     """Collected revenue and payment count per customer from succeeded payments.
 
     Partial aggregation runs before the shuffle, so a customer holding a large share
     of payments reaches the reducer as one row per map task.
     """
     return (
-        payments_once.filter(F.col("status") == "succeeded")
+        payments.filter(F.col("status") == "succeeded")
         .groupBy("customer_id")
         .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments"))
     )

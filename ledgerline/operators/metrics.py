@@ -30,6 +30,7 @@ from ledgerline.functions import (
 )
 from ledgerline.model import AS_OF, Tables
 from ledgerline.operators.common import (
+    REVENUE_COLUMNS,
     customer_names,
     plan_catalogue,
     priced,
@@ -105,7 +106,7 @@ def customer_ltv(t: Tables, as_of: datetime = AS_OF, limit: int | None = 20) ->
     share the row's grain. Payments are reduced to one row per customer before the
     join, so the join never fans payments out.
     """
-    revenue = succeeded_by_customer(t.payments_once)
+    revenue = succeeded_by_customer(t.once("payments", *REVENUE_COLUMNS))
     subs = t.subscriptions.join(plan_catalogue(t.plans), "plan_id").join(customer_names(t.customers), "customer_id")
     grain = subs.groupBy("customer_id", "name", "country", "plan", "status", "started_at", "cancelled_at").agg(
         F.count(F.lit(1)).alias("n")
@@ -197,7 +198,8 @@ def _movement_parts(t: Tables) -> DataFrame:
     old_price = catalogue.select(F.col("plan_id").alias("old_plan_id"), F.col("price_monthly").alias("old_p"))
     new_price = catalogue.select(F.col("plan_id").alias("new_plan_id"), F.col("price_monthly").alias("new_p"))
     changes = (
-        t.events_once.filter(F.col("event_type").isin("upgrade", "downgrade"))
+        t.once("lifecycle_events", "event_type", "old_plan_id", "new_plan_id", "occurred_at")
+        .filter(F.col("event_type").isin("upgrade", "downgrade"))
         .join(old_price, "old_plan_id", "left")
         .join(new_price, "new_plan_id", "left")
         .select(
@@ -281,7 +283,7 @@ def revenue_by_country(t: Tables) -> DataFrame:
     Payments are reduced per customer first, joined to customers, then grouped by the
     stored country (NULL is its own group).
     """
-    return country_revenue(succeeded_by_customer(t.payments_once), t.customers)
+    return country_revenue(succeeded_by_customer(t.once("payments", *REVENUE_COLUMNS)), t.customers)
 
 
 def country_revenue(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
@@ -361,7 +363,7 @@ def mrr_history(t: Tables, first_month_end: datetime = datetime(2021, 2, 1), as_
             F.explode(F.sequence("first_e", "last_e", F.expr("INTERVAL 1 MONTH"))).alias("month_end"),
         )
     )
-    changes = t.changes_once.select(
+    changes = t.once("plan_changes", "subscription_id", "changed_at", "old_plan_id", "new_plan_id").select(
         "subscription_id",
         F.col("id").alias("change_id"),
         "changed_at",

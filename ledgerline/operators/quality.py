@@ -137,18 +137,18 @@ def check_invariants(t: Tables, as_of: datetime = AS_OF) -> DataFrame:
     ).select(
         F.when((F.col("mrr") > 0) & (F.col("arr") == F.round(F.col("a"), 2)), 0).otherwise(1).alias("v")
     )
-    churn_events = t.events_once.filter(F.col("event_type") == "churn")
+    churn_events = t.once("lifecycle_events", "event_type").filter(F.col("event_type") == "churn")
     q8 = union_all([
         subs.filter(F.col("status") == "cancelled").agg(F.count(F.lit(1)).alias("c")),
         churn_events.agg(F.count(F.lit(1)).alias("e")),
     ]).agg(F.abs(F.coalesce(F.max("c"), F.lit(0)) - F.coalesce(F.max("e"), F.lit(0))).alias("v"))
-    reactivated = t.events_once.filter((F.col("event_type") == "reactivate") & F.col("customer_id").isNotNull()).select(
+    reactivated = t.once("lifecycle_events", "event_type", "customer_id").filter((F.col("event_type") == "reactivate") & F.col("customer_id").isNotNull()).select(
         "customer_id"
     ).distinct()
     active_customers = subs.filter(F.col("status") == "active").select("customer_id")
     q9 = reactivated.join(active_customers, "customer_id", "left_anti").agg(F.count(F.lit(1)).alias("v"))
     q10 = subs.agg(F.count_if(F.col("cancelled_at") > F.lit(as_of)).alias("v"))
-    pays = t.payments_once
+    pays = t.once("payments", "status")
     q11 = pays.agg(
         (F.count_if(F.col("status").isNull()) + F.when(F.count_if(F.col("status") == "succeeded") == 0, 1).otherwise(0))
         .alias("v")
@@ -182,7 +182,7 @@ def reconcile_churn_events(t: Tables, as_of: datetime = AS_OF) -> DataFrame:
     cancels = t.subscriptions.filter(
         F.col("cancelled_at").isNotNull() & (F.col("cancelled_at") <= F.lit(as_of))
     ).select("customer_id", F.lit(1).alias("c"), F.lit(0).alias("e"))
-    events = t.events_once.filter(
+    events = t.once("lifecycle_events", "event_type", "occurred_at", "customer_id").filter(
         (F.col("event_type") == "churn") & (F.col("occurred_at") <= F.lit(as_of)) & F.col("customer_id").isNotNull()
     ).select("customer_id", F.lit(0).alias("c"), F.lit(1).alias("e"))
     per_customer = cancels.unionByName(events).groupBy("customer_id").agg(
@@ -194,7 +194,7 @@ def reconcile_churn_events(t: Tables, as_of: datetime = AS_OF) -> DataFrame:
 def reconcile_invoice_payments(t: Tables) -> DataFrame:
     """Invoices whose status or amount disagrees with their collected payments."""
     collected = (
-        t.payments_once.filter(F.col("status").isin("succeeded", "refunded"))
+        t.once("payments", "invoice_id", "amount", "status").filter(F.col("status").isin("succeeded", "refunded"))
         .groupBy("invoice_id")
         .agg(F.sum("amount").alias("collected"), F.count(F.lit(1)).alias("successes"))
     )
