@@ -25,7 +25,7 @@ def test_nrr_is_a_share(spark, sf001):
 def test_country_revenue_adds_up_to_matched_payments(spark, sf001):
     t = load_tables(spark, sf001)
     total = sum(r.total_revenue for r in metrics.revenue_by_country(t).collect())
-    matched = t.payments_once.filter(F.col("status") == "succeeded").join(
+    matched = t.once("payments", "customer_id", "amount", "status").filter(F.col("status") == "succeeded").join(
         t.customers.select(F.col("id").alias("customer_id")), "customer_id"
     ).agg(F.sum("amount")).collect()[0][0]
     assert total == matched
