@@ -57,6 +57,30 @@ def union_all(frames):
     return out
 
 
+def null_safe_key(df: DataFrame, cols: list, prefix: str = "_j") -> tuple[list, list]:
+    """Columns that are equal exactly when ``cols`` are null-safe equal, with their
+    names: per column, a NULL flag and the value with NULL replaced by a typed default.
+
+    Joining on these plain columns, and partitioning the next window by them, lets the
+    window reuse the join's partitioning instead of shuffling the joined rows again.
+    """
+    types = dict(df.dtypes)
+    out, names = [], []
+    for i, c in enumerate(cols):
+        kind = types[c]
+        if kind == "string":
+            default = F.lit("")
+        elif kind == "timestamp":
+            default = F.timestamp_seconds(F.lit(0))
+        elif kind == "date":
+            default = F.to_date(F.lit("1970-01-01"))
+        else:
+            default = F.lit(0).cast(kind)
+        out += [F.col(c).isNull().alias(f"{prefix}n{i}"), F.coalesce(F.col(c), default).alias(f"{prefix}v{i}")]
+        names += [f"{prefix}n{i}", f"{prefix}v{i}"]
+    return out, names
+
+
 def running_max_before(line: DataFrame, key: str, time_col: str, order: list, value: str,
                        count_value: str | None = None) -> DataFrame:
     """Per ``key``, for every row ordered by ``order``: the maximum of ``value`` over the
@@ -68,26 +92,57 @@ def running_max_before(line: DataFrame, key: str, time_col: str, order: list, va
     (key, month) its maximum and count, a window over the few month rows of a key gives
     the prefix before each month, and a window over (key, month) finishes the rows
     inside the month. A key holding a large share of rows is spread over its months.
+    Keys and months match null-safely, so NULL keys form one group, as in a plain window.
     """
     bucket = "_month"
     with_bucket = line.withColumn(bucket, F.date_trunc("month", F.col(time_col)))
+    join_key, join_cols = null_safe_key(with_bucket, [key, bucket])
     counted = count_value or value
     per_month = with_bucket.groupBy(key, bucket).agg(
         F.max(value).alias("_bmax"), F.count(counted).alias("_bcnt")
     )
     months = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_month.select(
-        key,
-        bucket,
+        *join_key,
         F.max("_bmax").over(months).alias("_pmax"),
         F.coalesce(F.sum("_bcnt").over(months), F.lit(0)).alias("_pcnt"),
     )
-    inside = Window.partitionBy(key, bucket).orderBy(*order)
-    out = with_bucket.join(prefix, [key, bucket]).select(
+    inside = Window.partitionBy(*join_cols).orderBy(*order)
+    joined = with_bucket.select("*", *join_key).join(prefix, join_cols)
+    return joined.select(
         *line.columns,
         F.greatest(F.col("_pmax"), F.max(value).over(inside.rowsBetween(Window.unboundedPreceding, -1))).alias(
             "prev_max"
         ),
         (F.col("_pcnt") + F.count(counted).over(inside.rowsBetween(Window.unboundedPreceding, 0))).alias("seen"),
     )
-    return out
+
+
+def next_in_order(line: DataFrame, key: str, time_col: str, order: list, carry: list) -> DataFrame:
+    """Per ``key``, for every row ordered by ``order`` (led by ``time_col``): the values
+    of ``carry`` in the next row, as ``next_<column>`` (NULL after the last row).
+
+    Like ``running_max_before``, the time line is cut into calendar months so that one
+    key never lands in one task: a window over (key, month) gives the next row inside
+    the month, and the last row of a month takes the first row of the key's next month,
+    found by one aggregation and a window over the few month rows of the key. Keys and
+    months match null-safely, so NULL keys form one group, as in a plain window.
+    """
+    bucket = "_month"
+    with_bucket = line.withColumn(bucket, F.date_trunc("month", F.col(time_col)))
+    join_key, join_cols = null_safe_key(with_bucket, [key, bucket])
+    first = F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                           *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)]))
+    per_month = with_bucket.groupBy(key, bucket).agg(first.alias("_first"))
+    months = Window.partitionBy(key).orderBy(bucket)
+    following = per_month.select(*join_key, F.lead("_first").over(months).alias("_next"))
+    inside = Window.partitionBy(*join_cols).orderBy(*order)
+    last_in_month = F.lead(F.lit(True)).over(inside).isNull()
+    joined = with_bucket.select("*", *join_key).join(following, join_cols)
+    return joined.select(
+        *line.columns,
+        *[
+            F.when(last_in_month, F.col(f"_next._c{i}")).otherwise(F.lead(c).over(inside)).alias(f"next_{c}")
+            for i, c in enumerate(carry)
+        ],
+    )

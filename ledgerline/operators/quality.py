@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import email_key
@@ -27,7 +27,7 @@ from ledgerline.model import (
     Tables,
 )
 from ledgerline.operators import metrics
-from ledgerline.operators.common import priced, union_all
+from ledgerline.operators.common import next_in_order, priced, union_all
 
 
 def required_columns(table: str) -> list[str]:
@@ -231,17 +231,21 @@ def duplicate_customer_groups(t: Tables) -> DataFrame:
 
 
 def check_billing_continuity(t: Tables) -> DataFrame:
-    """Gaps and overlaps between consecutive regular (30- or 365-day) billing periods."""
-    regular = t.invoices.dropDuplicates(["id"]).filter(
+    """Gaps and overlaps between consecutive regular (30- or 365-day) billing periods.
+
+    Consecutive periods of a subscription are paired month by month (see
+    ``next_in_order``), so a subscription with very many invoices is not one task.
+    """
+    regular = t.once("invoices", "subscription_id", "period_start", "period_end").filter(
         F.datediff(F.col("period_end"), F.col("period_start")).isin(30, 365)
     )
-    w = Window.partitionBy("subscription_id").orderBy("period_start", "id")
-    pairs = regular.select(
+    line = next_in_order(regular, "subscription_id", "period_start", ["period_start", "id"], ["id", "period_start"])
+    pairs = line.select(
         "subscription_id",
         F.col("id").alias("previous_invoice_id"),
         F.col("period_end").alias("previous_end"),
-        F.lead("id").over(w).alias("next_invoice_id"),
-        F.lead("period_start").over(w).alias("next_start"),
+        F.col("next_id").alias("next_invoice_id"),
+        F.col("next_period_start").alias("next_start"),
     ).filter(F.col("next_invoice_id").isNotNull())
     return pairs.filter(F.col("next_start") != F.col("previous_end")).select(
         "subscription_id",

@@ -1,0 +1,64 @@
+"""The month-split per-key helpers agree with a plain window over the whole key.
+
+The rows are built here: one hot key spread over many months, keys with a single
+row, a NULL key, NULL times, ties on time broken by id, and NULL carried values.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from ledgerline.operators.common import next_in_order, running_max_before
+
+
+def line_rows():
+    start = datetime(2024, 1, 1)
+    rows = []
+    # A hot key: one row every nine days over three years, with a tie every tenth row.
+    for i in range(120):
+        t = start + timedelta(days=9 * i)
+        rows.append(("hot", f"h{i:03d}", t, i if i % 7 else None))
+        if i % 10 == 0:
+            rows.append(("hot", f"h{i:03d}b", t, -i))
+    rows += [
+        ("one", "o1", datetime(2024, 5, 5), 3),
+        ("pair", "p2", datetime(2024, 6, 30, 23, 59), 1),
+        ("pair", "p1", datetime(2024, 7, 1), 8),
+        (None, "n1", datetime(2024, 2, 1), 4),
+        (None, "n2", datetime(2024, 3, 1), None),
+        ("nulltime", "t1", None, 2),
+        ("nulltime", "t2", datetime(2024, 1, 2), 6),
+        ("nulltime", "t0", None, 1),
+    ]
+    return rows
+
+
+def frame(spark):
+    return spark.createDataFrame(line_rows(), "key string, id string, t timestamp, v int")
+
+
+def test_next_in_order_matches_plain_lead(spark):
+    df = frame(spark)
+    got = next_in_order(df, "key", "t", ["t", "id"], ["id", "v"])
+    w = Window.partitionBy("key").orderBy("t", "id")
+    want = df.select("*", F.lead("id").over(w).alias("next_id"), F.lead("v").over(w).alias("next_v"))
+    cols = ["key", "id", "t", "v", "next_id", "next_v"]
+    assert sorted(got.select(cols).collect(), key=repr) == sorted(want.select(cols).collect(), key=repr)
+    assert got.count() == len(line_rows())
+
+
+def test_running_max_before_matches_plain_window(spark):
+    df = frame(spark)
+    got = running_max_before(df, "key", "t", ["t", "id"], "v")
+    w = Window.partitionBy("key").orderBy("t", "id")
+    want = df.select(
+        "*",
+        F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("prev_max"),
+        F.count("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("seen"),
+    )
+    cols = ["key", "id", "t", "v", "prev_max", "seen"]
+    assert sorted(got.select(cols).collect(), key=repr) == sorted(want.select(cols).collect(), key=repr)
+    assert got.count() == len(line_rows())
