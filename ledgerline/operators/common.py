@@ -118,7 +118,8 @@ def running_max_before(line: DataFrame, key: str, time_col: str, order: list, va
     )
 
 
-def next_in_order(line: DataFrame, key: str, time_col: str, order: list, carry: list) -> DataFrame:
+def next_in_order(line: DataFrame, key: str, time_col: str, order: list, carry: list,
+                  distinct: bool = False) -> DataFrame:
     """Per ``key``, for every row ordered by ``order`` (led by ``time_col``): the values
     of ``carry`` in the next row, as ``next_<column>`` (NULL after the last row).
 
@@ -127,10 +128,17 @@ def next_in_order(line: DataFrame, key: str, time_col: str, order: list, carry:
     the month, and the last row of a month takes the first row of the key's next month,
     found by one aggregation and a window over the few month rows of the key. Keys and
     months match null-safely, so NULL keys form one group, as in a plain window.
+
+    With ``distinct``, repeated identical rows are kept once. Copies share their key and
+    month, so the deduplication runs inside the (key, month) partitioning that the join
+    and the window need, and the line is shuffled once instead of twice.
     """
     bucket = "_month"
     with_bucket = line.withColumn(bucket, F.date_trunc("month", F.col(time_col)))
     join_key, join_cols = null_safe_key(with_bucket, [key, bucket])
+    keyed = with_bucket.select("*", *join_key)
+    if distinct:
+        keyed = keyed.repartition(*join_cols).distinct()
     first = F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
                            *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)]))
     per_month = with_bucket.groupBy(key, bucket).agg(first.alias("_first"))
@@ -138,7 +146,7 @@ def next_in_order(line: DataFrame, key: str, time_col: str, order: list, carry:
     following = per_month.select(*join_key, F.lead("_first").over(months).alias("_next"))
     inside = Window.partitionBy(*join_cols).orderBy(*order)
     last_in_month = F.lead(F.lit(True)).over(inside).isNull()
-    joined = with_bucket.select("*", *join_key).join(following, join_cols)
+    joined = keyed.join(following, join_cols)
     return joined.select(
         *line.columns,
         *[

@@ -236,10 +236,12 @@ def check_billing_continuity(t: Tables) -> DataFrame:
     Consecutive periods of a subscription are paired month by month (see
     ``next_in_order``), so a subscription with very many invoices is not one task.
     """
-    regular = t.once("invoices", "subscription_id", "period_start", "period_end").filter(
+    regular = t.invoices.select("id", "subscription_id", "period_start", "period_end").filter(
         F.datediff(F.col("period_end"), F.col("period_start")).isin(30, 365)
     )
-    line = next_in_order(regular, "subscription_id", "period_start", ["period_start", "id"], ["id", "period_start"])
+    line = next_in_order(
+        regular, "subscription_id", "period_start", ["period_start", "id"], ["id", "period_start"], distinct=True
+    )
     pairs = line.select(
         "subscription_id",
         F.col("id").alias("previous_invoice_id"),

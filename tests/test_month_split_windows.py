@@ -62,3 +62,11 @@ def test_running_max_before_matches_plain_window(spark):
     cols = ["key", "id", "t", "v", "prev_max", "seen"]
     assert sorted(got.select(cols).collect(), key=repr) == sorted(want.select(cols).collect(), key=repr)
     assert got.count() == len(line_rows())
+
+
+def test_next_in_order_keeps_repeated_rows_once(spark):
+    df = frame(spark)
+    doubled = df.unionByName(df.filter(F.col("key") == "hot")).unionByName(df.filter(F.col("key").isNull()))
+    got = next_in_order(doubled, "key", "t", ["t", "id"], ["id", "v"], distinct=True)
+    want = next_in_order(df, "key", "t", ["t", "id"], ["id", "v"])
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
