@@ -49,7 +49,11 @@ def mrr_growth(t: Tables) -> DataFrame:
     Zero counts as missing: the last value falls back to current MRR, the first and
     previous fall back to the last. Fewer than two months give 0 growth.
     """
-    running = running_mrr(t)
+    return growth_of(running_mrr(t), metrics.mrr_summary(t))
+
+
+def growth_of(running: DataFrame, summary: DataFrame) -> DataFrame:
+    """``mrr_growth`` from a running MRR series and the current MRR summary row."""
     last_first = Window.orderBy(F.col("month").desc())
     ranked = running.select(
         "month", "running_mrr", F.row_number().over(last_first).alias("from_end")
@@ -60,7 +64,7 @@ def mrr_growth(t: Tables) -> DataFrame:
         F.max(F.when(F.col("from_end") == 2, F.col("running_mrr"))).alias("prev_r"),
         F.count(F.lit(1)).alias("points"),
     )
-    current = metrics.mrr_summary(t).select(F.coalesce(F.col("mrr"), F.lit(0)).alias("current_mrr"))
+    current = summary.select(F.coalesce(F.col("mrr"), F.lit(0)).alias("current_mrr"))
     row = one_row([series, current])
 
     def present(c):
@@ -80,7 +84,11 @@ def mrr_growth(t: Tables) -> DataFrame:
 
 def run_rate(t: Tables) -> DataFrame:
     """Current MRR and ARR with the dashboard defaults, and the daily run rate."""
-    summary = metrics.mrr_summary(t)
+    return rate_of(metrics.mrr_summary(t))
+
+
+def rate_of(summary: DataFrame) -> DataFrame:
+    """``run_rate`` from the current MRR summary row."""
     mrr = F.coalesce(F.col("mrr"), F.lit(0).cast("decimal(20,2)"))
     return summary.select(
         mrr.cast("decimal(20,2)").alias("mrr"),
@@ -101,16 +109,19 @@ def kpi_snapshot(t: Tables, as_of: datetime = AS_OF) -> DataFrame:
     """One-row headline summary from one set of inputs.
 
     Every part is planned from the same ``Tables`` bundle, whose file listings are
-    fixed when the bundle is loaded, so all values describe one snapshot.
+    fixed when the bundle is loaded, so all values describe one snapshot. The MRR
+    summary is one DataFrame shared by the run rate and the growth figures, so its
+    aggregation is planned once and its exchange reused.
     """
-    rate = run_rate(t)
+    summary = metrics.mrr_summary(t)
+    rate = rate_of(summary)
     overall = metrics.arpu(t).filter(F.col("plan") == "Overall").select(
         F.coalesce(half_up_integer(F.col("arpu")), F.lit(0)).alias("arpu")
     )
     churn = metrics.monthly_churn(t).agg(F.max_by("churn_rate_pct", "month").alias("latest_churn"))
     nrr = metrics.net_revenue_retention(t).agg(F.max_by("nrr_pct", "month").alias("latest_nrr"))
     ltv = average_top_ltv(t, as_of).select(F.col("avg_ltv").alias("ltv"))
-    growth = mrr_growth(t)
+    growth = growth_of(running_mrr(t), summary)
     row = one_row([rate, overall, churn, nrr, ltv, growth])
     churn_pct = F.coalesce(F.round(F.col("latest_churn"), 1), F.lit(0)).cast("decimal(12,1)")
     return row.select(
