@@ -30,3 +30,12 @@ def email_key(email: Column) -> Column:
 def name_key(name: Column) -> Column:
     """Name key: trimmed, inner white-space runs made single, Unicode NFC, lower case."""
     return _name_key(name)
+
+
+def canonical_label(label: Column, synonyms: dict[str, str] | None = None) -> Column:
+    """A category label trimmed and lower-cased, with known synonyms mapped to their
+    canonical spelling (for example ``credit_card`` to ``card``)."""
+    v = F.lower(F.trim(label))
+    for raw, canonical in (synonyms or {}).items():
+        v = F.when(v == raw, F.lit(canonical)).otherwise(v)
+    return v

@@ -1,5 +1,6 @@
 """Further revenue analytics: customer profiles, cash, collections, survival, trials,
-plan changes, concentration, renewals, approximate figures and currency restatement."""
+plan changes, concentration, renewals, payment methods, invoice aging, approximate
+figures and currency restatement."""
 
 from __future__ import annotations
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import month_of, mrr_from_annual, pct, round_money, whole_days
 from ledgerline.functions.dates import MICROS_PER_DAY
+from ledgerline.functions.text import canonical_label
 from ledgerline.model import AS_OF, Tables
 from ledgerline.operators.common import REVENUE_COLUMNS, plan_catalogue, priced, succeeded_by_customer, union_all
 from ledgerline.operators.lifecycle import changes_with_plans, proration_columns
@@ -343,3 +345,76 @@ __all__ = [
     "survival_by_plan",
     "trial_conversion",
 ]
+
+
+# Spellings of a payment method that mean the same method.
+METHOD_SYNONYMS = {"credit_card": "card"}
+
+
+def payment_method_mix(t: Tables) -> DataFrame:
+    """Collections per UTC month of processing and payment method: attempts, successes,
+    failures, refunds, the collected amount and the failure rate.
+
+    Each payment id counts once. The method is trimmed and lower-cased, known synonyms
+    are merged and a missing or blank method is ``unknown``. The few (month, method)
+    groups are combined map-side, so a dominant method costs no extra shuffle.
+    """
+    payments = t.once("payments", "payment_method", "amount", "status", "processed_at")
+    method = F.coalesce(
+        F.nullif(canonical_label(F.col("payment_method"), METHOD_SYNONYMS), F.lit("")), F.lit("unknown")
+    )
+    st = F.col("status")
+    grouped = payments.groupBy(month_of(F.col("processed_at")).alias("month"), method.alias("payment_method")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(st == "succeeded").alias("succeeded"),
+        F.count_if(st == "failed").alias("failed"),
+        F.count_if(st == "refunded").alias("refunded"),
+        F.sum(F.when(st == "succeeded", F.col("amount"))).alias("collected"),
+    )
+    return grouped.select(
+        "month",
+        "payment_method",
+        F.col("attempts").cast("bigint"),
+        F.col("succeeded").cast("bigint"),
+        F.col("failed").cast("bigint"),
+        F.col("refunded").cast("bigint"),
+        F.coalesce(F.col("collected"), F.lit(0)).cast("decimal(20,2)").alias("collected"),
+        pct(F.col("failed"), F.col("attempts"), 2, "decimal(7,2)").alias("failure_rate_pct"),
+    ).orderBy("month", "payment_method")
+
+
+# Age buckets of unpaid invoices: label and first day of age, in days since issue.
+AGING_BUCKETS = [("0-30", 0), ("31-60", 31), ("61-90", 61), ("91+", 91)]
+
+
+def invoice_aging_buckets(t: Tables, as_of: datetime = AS_OF) -> DataFrame:
+    """Unpaid invoices issued by ``as_of``, by age in days from the issue date to
+    ``as_of``: invoice count, distinct customers and the amount outstanding.
+
+    Each invoice id counts once; only buckets holding invoices appear. Customers are
+    counted with a two-level aggregation (bucket and customer, then bucket), so a
+    customer with many open invoices is combined map-side.
+    """
+    invoices = t.once("invoices", "customer_id", "amount", "status", "created_at").filter(
+        (F.col("status") == "unpaid") & (F.col("created_at") <= F.lit(as_of))
+    )
+    age = F.datediff(F.to_date(F.lit(as_of)), F.to_date(F.col("created_at")))
+    label, first_day = F.lit(AGING_BUCKETS[0][0]), F.lit(AGING_BUCKETS[0][1])
+    for name, day in AGING_BUCKETS[1:]:
+        label = F.when(age >= day, F.lit(name)).otherwise(label)
+        first_day = F.when(age >= day, F.lit(day)).otherwise(first_day)
+    per_customer = invoices.groupBy(label.alias("bucket"), first_day.alias("from_days"), "customer_id").agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("amount").alias("amount")
+    )
+    per_bucket = per_customer.groupBy("bucket", "from_days").agg(
+        F.sum("invoices").alias("invoices"),
+        F.count("customer_id").alias("customers"),
+        F.sum("amount").alias("amount"),
+    )
+    return per_bucket.select(
+        "bucket",
+        F.col("from_days").cast("int"),
+        F.col("invoices").cast("bigint"),
+        F.col("customers").cast("bigint"),
+        F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(20,2)").alias("amount"),
+    ).orderBy("from_days")

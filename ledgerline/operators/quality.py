@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.text import email_key
+from ledgerline.functions.text import canonical_label, email_key
 from ledgerline.model import (
     AS_OF,
     ENUMS,
@@ -324,10 +324,7 @@ CLEAN_TABLES = ("customers", "subscriptions", "invoices", "payments", "lifecycle
 
 
 def _norm_enum(c: F.Column, synonyms: dict[str, str] | None = None) -> F.Column:
-    v = F.lower(F.trim(c))
-    for raw, canonical in (synonyms or {}).items():
-        v = F.when(v == raw, F.lit(canonical)).otherwise(v)
-    return v
+    return canonical_label(c, synonyms)
 
 
 NORMALISERS = {

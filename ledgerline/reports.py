@@ -223,6 +223,14 @@ def monthly_collected_revenue(spark: SparkSession, location: str) -> DataFrame:
     return analytics.monthly_collected_revenue(tables(spark, location))
 
 
+def payment_method_mix(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.payment_method_mix(tables(spark, location))
+
+
+def invoice_aging_buckets(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.invoice_aging_buckets(tables(spark, location), AS_OF)
+
+
 def dunning_queue(spark: SparkSession, location: str) -> DataFrame:
     return analytics.dunning_queue(tables(spark, location), AS_OF)
 
