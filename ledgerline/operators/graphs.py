@@ -133,7 +133,11 @@ def reactivation_parents(t: Tables, as_of: datetime = AS_OF) -> DataFrame:
         "customer_id", F.col("started_at").alias("pos"), F.lit(1).alias("kind"), "sub_id", F.lit(None).cast("timestamp").alias("c")
     )
     latest = (
-        running_max_before(cancels.unionByName(starts), "customer_id", "pos", ["pos", "kind", "sub_id"], "c")
+        running_max_before(
+            # A NULL customer continues nobody, and a NULL instant has no place on the line.
+            cancels.unionByName(starts).filter(F.col("customer_id").isNotNull() & F.col("pos").isNotNull()),
+            "customer_id", "pos", ["pos", "kind", "sub_id"], "c",
+        )
         .filter((F.col("kind") == 1) & F.col("prev_max").isNotNull())
         .select("customer_id", "sub_id", F.col("pos").alias("started_at"), F.col("prev_max").alias("latest_c"))
     )
