@@ -367,4 +367,4 @@ def stream_failed_payment_alerts(spark: SparkSession, location: str) -> DataFram
     tables(spark, location)
     store = work_store(spark, "stream_failed_payment_alerts")
     _finish(streaming.failed_payment_alerts_stream(spark, _feed_path(location, "payments"), store))
-    return store.read("payment_alerts", streaming.ALERT_SCHEMA)
+    return streaming.current_alerts(store)

@@ -135,6 +135,9 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("alerted_at", T.TimestampType()),
     T.StructField("failed_attempts", T.LongType()),
 ])
+# Alert updates as appended by each micro-batch, tagged with the batch number.
+ALERT_LOG = "payment_alert_updates"
+ALERT_LOG_SCHEMA = T.StructType([*ALERT_SCHEMA.fields, T.StructField("epoch", T.LongType())])
 ALERT_STATE = T.StructType([
     T.StructField("failed", T.LongType()),
     T.StructField("success_at", T.TimestampType()),
@@ -173,8 +176,10 @@ def failed_payment_alerts_stream(spark: SparkSession, source: str, store: TableS
     """One alert per invoice at its second failed attempt without an earlier success.
 
     A stateful per-invoice operator (``applyInPandasWithState``) keeps the failure
-    count, the first success and the alert; updated alerts replace their invoice's row
-    in the ``payment_alerts`` table, so the failure count stays current.
+    count, the first success and the alert. Each micro-batch appends only the invoices
+    whose alert changed, with the batch number, to the ``payment_alert_updates`` log,
+    so a batch costs what it changed rather than a rewrite of every alert;
+    ``current_alerts`` reads the latest row per invoice.
     """
     stream = feed(spark, source, "payments", files_per_batch).withWatermark("processed_at", dedup_horizon)
     attempts = stream.dropDuplicatesWithinWatermark(["id"]).select(
@@ -186,12 +191,20 @@ def failed_payment_alerts_stream(spark: SparkSession, source: str, store: TableS
 
     def write(batch: DataFrame, epoch: int) -> None:
         tag = f"epoch{epoch}"
-        if store.has_tag("payment_alerts", tag):
+        if store.has_tag(ALERT_LOG, tag):
             return
-        merged = batch
-        if store.exists("payment_alerts"):
-            prev = store.read("payment_alerts", ALERT_SCHEMA)
-            merged = prev.join(batch.select("invoice_id"), "invoice_id", "left_anti").unionByName(batch)
-        store.replace("payment_alerts", merged, tag=tag)
+        store.append(ALERT_LOG, batch.withColumn("epoch", F.lit(epoch).cast("bigint")), tag=tag)
 
     return _run(alerts, store, "payment_alerts", write, output_mode="update")
+
+
+def current_alerts(store: TableStore) -> DataFrame:
+    """The latest alert of every invoice from the append-only update log.
+
+    A micro-batch emits at most one row per invoice, so the row of the highest batch
+    number is the current one; the per-invoice ``max_by`` combines map-side.
+    """
+    log = store.read(ALERT_LOG, ALERT_LOG_SCHEMA)
+    rest = [f.name for f in ALERT_SCHEMA.fields if f.name != "invoice_id"]
+    latest = log.groupBy("invoice_id").agg(F.max_by(F.struct(*rest), "epoch").alias("alert"))
+    return latest.select("invoice_id", *[F.col(f"alert.{c}").alias(c) for c in rest])

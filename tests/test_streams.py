@@ -89,7 +89,9 @@ def test_failed_payment_alerts_match_attempt_history(spark, sf001, store):
     run(streaming.failed_payment_alerts_stream(spark, folder, store))
     deliver(folder, pieces[2], 2)
     run(streaming.failed_payment_alerts_stream(spark, folder, store))
-    got = {r.invoice_id: (r.alerted_at, r.failed_attempts) for r in store.read("payment_alerts", streaming.ALERT_SCHEMA).collect()}
+    current = streaming.current_alerts(store).collect()
+    assert len({r.invoice_id for r in current}) == len(current)
+    got = {r.invoice_id: (r.alerted_at, r.failed_attempts) for r in current}
     # Brute force over the whole attempt history of every invoice.
     attempts = load_tables(spark, sf001).payments.dropDuplicates(["id"]).collect()
     by_invoice = {}
