@@ -52,7 +52,9 @@ def ingest_payments(spark: SparkSession, source: str, store: TableStore, sink: s
 
     Repeated deliveries are identical, so they share processed_at: deduplication
     within an event-time watermark keeps the state bounded while dropping every copy
-    (a copy older than the watermark is dropped as late, never counted twice).
+    (a copy older than the watermark is dropped as late, never counted twice). A batch
+    replayed after a failure is recognised by its tag and not written again, so a batch
+    only appends its own rows and never reads the sink.
     """
     stream = feed(spark, source, "payments", files_per_batch).withWatermark("processed_at", dedup_horizon)
     once = stream.dropDuplicatesWithinWatermark(["id"])
@@ -61,10 +63,7 @@ def ingest_payments(spark: SparkSession, source: str, store: TableStore, sink: s
         tag = f"epoch{epoch}"
         if store.has_tag(sink, tag):
             return
-        fresh = batch
-        if store.exists(sink):
-            fresh = batch.join(store.read(sink, SCHEMAS["payments"]).select("id"), "id", "left_anti")
-        store.append(sink, fresh.select(*SCHEMAS["payments"].fieldNames()), tag=tag)
+        store.append(sink, batch.select(*SCHEMAS["payments"].fieldNames()), tag=tag)
 
     return _run(once, store, f"ingest_{sink}", write)
 
