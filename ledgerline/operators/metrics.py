@@ -294,6 +294,12 @@ def country_revenue(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
         F.sum("payments").alias("total_payments"),
         F.sum("revenue").alias("total_revenue"),
     )
+    return country_figures(per_country)
+
+
+def country_figures(per_country: DataFrame) -> DataFrame:
+    """Country rows from exact per-country (country, customers, total_payments,
+    total_revenue) sums: rounded totals and averages."""
     return per_country.select(
         "country",
         F.col("customers").cast("bigint"),

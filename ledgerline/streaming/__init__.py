@@ -9,6 +9,8 @@ replays a batch never writes it twice.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,29 +74,73 @@ def revenue_by_country_stream(spark: SparkSession, source: str, customers: DataF
                               files_per_batch: int = 1, dedup_horizon: str = "30 days") -> StreamingQuery:
     """Keep revenue by country current as succeeded payments arrive.
 
-    Each batch is reduced to per-customer increments and merged into a per-customer
-    totals table (a new version per batch); the country table is then recomputed from
-    those totals and the static customer table, exactly as the batch metric does.
+    A stateful per-customer operator remembers which customers have paid before and
+    turns each batch into per-customer increments flagged with the first payment.
+    The increments, joined to the customer's country, are added to the exact
+    per-country sums (``country_totals``, one row per country), from which the country
+    table is recomputed exactly as the batch metric does. A batch writes only country
+    rows; the per-customer memory lives in the streaming state store.
     """
     stream = feed(spark, source, "payments", files_per_batch).withWatermark("processed_at", dedup_horizon)
     succeeded = stream.dropDuplicatesWithinWatermark(["id"]).filter(F.col("status") == "succeeded")
+    increments = succeeded.select("customer_id", "amount").groupBy("customer_id").applyInPandasWithState(
+        _customer_increment, CUSTOMER_INCREMENT, PAID_BEFORE, "update", GroupStateTimeout.NoTimeout
+    )
+    places = customers.select(F.col("id").alias("customer_id"), "country")
 
     def write(batch: DataFrame, epoch: int) -> None:
         tag = f"epoch{epoch}"
-        if store.has_tag("customer_revenue", tag):
+        if store.has_tag("revenue_by_country", tag):
             return
-        inc = batch.groupBy("customer_id").agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments"))
-        if store.exists("customer_revenue"):
-            prev = store.read("customer_revenue", "customer_id string, revenue decimal(20,2), payments bigint")
-            inc = prev.unionByName(inc).groupBy("customer_id").agg(
-                F.sum("revenue").alias("revenue"), F.sum("payments").alias("payments")
+        if not store.has_tag("country_totals", tag):
+            sums = batch.join(places, "customer_id").groupBy("country").agg(
+                F.count_if("first").alias("customers"),
+                F.sum("payments").alias("total_payments"),
+                F.sum("revenue").alias("total_revenue"),
             )
-        totals = inc.select("customer_id", F.col("revenue").cast("decimal(20,2)"), F.col("payments").cast("bigint"))
-        store.replace("customer_revenue", totals, tag=tag)
-        current = store.read("customer_revenue", "customer_id string, revenue decimal(20,2), payments bigint")
-        store.replace("revenue_by_country", metrics.country_revenue(current, customers), tag=tag)
+            if store.exists("country_totals"):
+                sums = store.read("country_totals", COUNTRY_TOTALS).unionByName(sums).groupBy("country").agg(
+                    F.sum("customers").alias("customers"),
+                    F.sum("total_payments").alias("total_payments"),
+                    F.sum("total_revenue").alias("total_revenue"),
+                )
+            store.replace("country_totals", sums.select(
+                "country",
+                F.col("customers").cast("bigint"),
+                F.col("total_payments").cast("bigint"),
+                F.col("total_revenue").cast("decimal(20,2)"),
+            ), tag=tag)
+        totals = store.read("country_totals", COUNTRY_TOTALS)
+        store.replace("revenue_by_country", metrics.country_figures(totals), tag=tag)
+
+    return _run(increments, store, "revenue_by_country", write, output_mode="update")
+
+
+CUSTOMER_INCREMENT = T.StructType([
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("revenue", T.DecimalType(20, 2)),
+    T.StructField("payments", T.LongType()),
+    T.StructField("first", T.BooleanType()),
+])
+PAID_BEFORE = T.StructType([T.StructField("paid", T.BooleanType())])
+COUNTRY_TOTALS = "country string, customers bigint, total_payments bigint, total_revenue decimal(20,2)"
+
+
+def _customer_increment(key, batches, state: GroupState):
+    """Per customer and batch: the succeeded amount (NULL when every amount is NULL),
+    the number of payments and whether these are the customer's first payments."""
+    import pandas as pd
 
-    return _run(succeeded, store, "revenue_by_country", write)
+    amounts = [a for b in batches for a in b["amount"]]
+    known = [a for a in amounts if a is not None and a == a]
+    first = not state.exists
+    state.update((True,))
+    yield pd.DataFrame({
+        "customer_id": [key[0]],
+        "revenue": [sum(known, Decimal(0)) if known else None],
+        "payments": [len(amounts)],
+        "first": [first],
+    })
 
 
 def event_counts_stream(spark: SparkSession, source: str, store: TableStore, files_per_batch: int = 1,
