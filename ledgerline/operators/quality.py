@@ -216,13 +216,21 @@ def reconcile_invoice_payments(t: Tables) -> DataFrame:
 
 def duplicate_customer_groups(t: Tables) -> DataFrame:
     """Customer ids sharing one mailbox once case, surrounding spaces and Unicode form
-    are ignored."""
+    are ignored.
+
+    Rows are first reduced to one per (key, id), spread over both columns, so the
+    per-key step counts and collects plain rows; the id list of a key is the result
+    itself and is the only thing gathered per key.
+    """
     keyed = t.customers.filter(F.col("email").isNotNull()).select(
         email_key(F.col("email")).alias("email_key"), "id", "created_at"
     )
-    groups = keyed.groupBy("email_key").agg(
-        F.count_distinct("id").alias("customers"),
-        F.sort_array(F.collect_set("id")).alias("customer_ids"),
+    members = keyed.filter(F.col("id").isNotNull()).groupBy("email_key", "id").agg(
+        F.min("created_at").alias("created_at")
+    )
+    groups = members.groupBy("email_key").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sort_array(F.collect_list("id")).alias("customer_ids"),
         F.min("created_at").alias("first_created_at"),
     )
     return groups.filter(F.col("customers") >= 2).select(
