@@ -82,30 +82,32 @@ def null_safe_key(df: DataFrame, cols: list, prefix: str = "_j") -> tuple[list,
 
 
 def running_max_before(line: DataFrame, key: str, time_col: str, order: list, value: str,
-                       count_value: str | None = None) -> DataFrame:
+                       count_value: str | None = None, unit: str = "hour") -> DataFrame:
     """Per ``key``, for every row ordered by ``order``: the maximum of ``value`` over the
     rows before it (``prev_max``) and, optionally, the number of non-NULL
     ``count_value`` up to and including it (``seen``).
 
     A plain window over ``key`` would put all rows of one key in one task. Instead the
-    time line is cut into calendar months of ``time_col``: one aggregation gives each
-    (key, month) its maximum and count, a window over the few month rows of a key gives
-    the prefix before each month, and a window over (key, month) finishes the rows
-    inside the month. A key holding a large share of rows is spread over its months.
-    Keys and months match null-safely, so NULL keys form one group, as in a plain window.
+    time line is cut into buckets of ``time_col`` (calendar ``unit``s, hours by default):
+    one aggregation gives each (key, bucket) its maximum and count, a window over the
+    bucket rows of a key gives the prefix before each bucket, and a window over (key,
+    bucket) finishes the rows inside the bucket. A key holding a large share of rows is
+    spread over its buckets; a key with few rows has about one row per bucket either
+    way. Keys and buckets match null-safely, so NULL keys form one group, as in a plain
+    window.
     """
-    bucket = "_month"
-    with_bucket = line.withColumn(bucket, F.date_trunc("month", F.col(time_col)))
+    bucket = "_bucket"
+    with_bucket = line.withColumn(bucket, F.date_trunc(unit, F.col(time_col)))
     join_key, join_cols = null_safe_key(with_bucket, [key, bucket])
     counted = count_value or value
-    per_month = with_bucket.groupBy(key, bucket).agg(
+    per_bucket = with_bucket.groupBy(key, bucket).agg(
         F.max(value).alias("_bmax"), F.count(counted).alias("_bcnt")
     )
-    months = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_month.select(
+    buckets = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.select(
         *join_key,
-        F.max("_bmax").over(months).alias("_pmax"),
-        F.coalesce(F.sum("_bcnt").over(months), F.lit(0)).alias("_pcnt"),
+        F.max("_bmax").over(buckets).alias("_pmax"),
+        F.coalesce(F.sum("_bcnt").over(buckets), F.lit(0)).alias("_pcnt"),
     )
     inside = Window.partitionBy(*join_cols).orderBy(*order)
     joined = with_bucket.select("*", *join_key).join(prefix, join_cols)
@@ -119,38 +121,39 @@ def running_max_before(line: DataFrame, key: str, time_col: str, order: list, va
 
 
 def next_in_order(line: DataFrame, key: str, time_col: str, order: list, carry: list,
-                  distinct: bool = False) -> DataFrame:
+                  distinct: bool = False, unit: str = "hour") -> DataFrame:
     """Per ``key``, for every row ordered by ``order`` (led by ``time_col``): the values
     of ``carry`` in the next row, as ``next_<column>`` (NULL after the last row).
 
-    Like ``running_max_before``, the time line is cut into calendar months so that one
-    key never lands in one task: a window over (key, month) gives the next row inside
-    the month, and the last row of a month takes the first row of the key's next month,
-    found by one aggregation and a window over the few month rows of the key. Keys and
-    months match null-safely, so NULL keys form one group, as in a plain window.
+    Like ``running_max_before``, the time line is cut into buckets of calendar
+    ``unit``s (hours by default) so that one key never lands in one task: a window over
+    (key, bucket) gives the next row inside the bucket, and the last row of a bucket
+    takes the first row of the key's next bucket, found by one aggregation and a window
+    over the bucket rows of the key. Keys and buckets match null-safely, so NULL keys
+    form one group, as in a plain window.
 
     With ``distinct``, repeated identical rows are kept once. Copies share their key and
-    month, so the deduplication runs inside the (key, month) partitioning that the join
-    and the window need, and the line is shuffled once instead of twice.
+    bucket, so the deduplication runs inside the (key, bucket) partitioning that the
+    join and the window need, and the line is shuffled once instead of twice.
     """
-    bucket = "_month"
-    with_bucket = line.withColumn(bucket, F.date_trunc("month", F.col(time_col)))
+    bucket = "_bucket"
+    with_bucket = line.withColumn(bucket, F.date_trunc(unit, F.col(time_col)))
     join_key, join_cols = null_safe_key(with_bucket, [key, bucket])
     keyed = with_bucket.select("*", *join_key)
     if distinct:
         keyed = keyed.repartition(*join_cols).distinct()
     first = F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
                            *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)]))
-    per_month = with_bucket.groupBy(key, bucket).agg(first.alias("_first"))
-    months = Window.partitionBy(key).orderBy(bucket)
-    following = per_month.select(*join_key, F.lead("_first").over(months).alias("_next"))
+    per_bucket = with_bucket.groupBy(key, bucket).agg(first.alias("_first"))
+    buckets = Window.partitionBy(key).orderBy(bucket)
+    following = per_bucket.select(*join_key, F.lead("_first").over(buckets).alias("_next"))
     inside = Window.partitionBy(*join_cols).orderBy(*order)
-    last_in_month = F.lead(F.lit(True)).over(inside).isNull()
+    last_in_bucket = F.lead(F.lit(True)).over(inside).isNull()
     joined = keyed.join(following, join_cols)
     return joined.select(
         *line.columns,
         *[
-            F.when(last_in_month, F.col(f"_next._c{i}")).otherwise(F.lead(c).over(inside)).alias(f"next_{c}")
+            F.when(last_in_bucket, F.col(f"_next._c{i}")).otherwise(F.lead(c).over(inside)).alias(f"next_{c}")
             for i, c in enumerate(carry)
         ],
     )

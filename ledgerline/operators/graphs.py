@@ -115,7 +115,7 @@ def reactivation_parents(t: Tables, as_of: datetime = AS_OF) -> DataFrame:
     as_of is the latest one at or before S's start; ties go to the smallest P id.
     A cancellation becomes visible on the customer's time line at max(cancel, P's
     start) -- after P's own start when dirty data dates the cancellation earlier --
-    so a running maximum over the time line (per customer and month) finds the
+    so a running maximum over the time line (per customer and hour) finds the
     latest visible cancellation. The tie is resolved by an equi-join on (customer,
     cancellation instant).
     """

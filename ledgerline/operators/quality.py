@@ -241,7 +241,7 @@ def duplicate_customer_groups(t: Tables) -> DataFrame:
 def check_billing_continuity(t: Tables) -> DataFrame:
     """Gaps and overlaps between consecutive regular (30- or 365-day) billing periods.
 
-    Consecutive periods of a subscription are paired month by month (see
+    Consecutive periods of a subscription are paired day by day (see
     ``next_in_order``), so a subscription with very many invoices is not one task.
     """
     regular = t.invoices.select("id", "subscription_id", "period_start", "period_end").filter(

@@ -1,13 +1,15 @@
-"""The month-split per-key helpers agree with a plain window over the whole key.
+"""The time-bucketed per-key helpers agree with a plain window over the whole key.
 
-The rows are built here: one hot key spread over many months, keys with a single
-row, a NULL key, NULL times, ties on time broken by id, and NULL carried values.
+The rows are built here: one hot key spread over many months with several rows inside
+one hour, keys with a single row, a NULL key, NULL times, ties on time broken by id, and
+NULL carried values. Both hourly and monthly buckets are checked.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ def line_rows():
         rows.append(("hot", f"h{i:03d}", t, i if i % 7 else None))
         if i % 10 == 0:
             rows.append(("hot", f"h{i:03d}b", t, -i))
+    # Several rows of the hot key inside one hour.
+    for m in range(0, 60, 7):
+        rows.append(("hot", f"m{m:02d}", datetime(2025, 3, 3, 10, m), m % 5 or None))
     rows += [
         ("one", "o1", datetime(2024, 5, 5), 3),
         ("pair", "p2", datetime(2024, 6, 30, 23, 59), 1),
@@ -40,9 +45,13 @@ def frame(spark):
     return spark.createDataFrame(line_rows(), "key string, id string, t timestamp, v int")
 
 
-def test_next_in_order_matches_plain_lead(spark):
+UNITS = pytest.mark.parametrize("unit", ["hour", "month"])
+
+
+@UNITS
+def test_next_in_order_matches_plain_lead(spark, unit):
     df = frame(spark)
-    got = next_in_order(df, "key", "t", ["t", "id"], ["id", "v"])
+    got = next_in_order(df, "key", "t", ["t", "id"], ["id", "v"], unit=unit)
     w = Window.partitionBy("key").orderBy("t", "id")
     want = df.select("*", F.lead("id").over(w).alias("next_id"), F.lead("v").over(w).alias("next_v"))
     cols = ["key", "id", "t", "v", "next_id", "next_v"]
@@ -50,9 +59,10 @@ def test_next_in_order_matches_plain_lead(spark):
     assert got.count() == len(line_rows())
 
 
-def test_running_max_before_matches_plain_window(spark):
+@UNITS
+def test_running_max_before_matches_plain_window(spark, unit):
     df = frame(spark)
-    got = running_max_before(df, "key", "t", ["t", "id"], "v")
+    got = running_max_before(df, "key", "t", ["t", "id"], "v", unit=unit)
     w = Window.partitionBy("key").orderBy("t", "id")
     want = df.select(
         "*",
@@ -64,9 +74,10 @@ def test_running_max_before_matches_plain_window(spark):
     assert got.count() == len(line_rows())
 
 
-def test_next_in_order_keeps_repeated_rows_once(spark):
+@UNITS
+def test_next_in_order_keeps_repeated_rows_once(spark, unit):
     df = frame(spark)
     doubled = df.unionByName(df.filter(F.col("key") == "hot")).unionByName(df.filter(F.col("key").isNull()))
-    got = next_in_order(doubled, "key", "t", ["t", "id"], ["id", "v"], distinct=True)
-    want = next_in_order(df, "key", "t", ["t", "id"], ["id", "v"])
+    got = next_in_order(doubled, "key", "t", ["t", "id"], ["id", "v"], distinct=True, unit=unit)
+    want = next_in_order(df, "key", "t", ["t", "id"], ["id", "v"], unit=unit)
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
