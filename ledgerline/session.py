@@ -37,17 +37,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def size_shuffles(spark: SparkSession, input_bytes: int, partition_bytes: int = 128 * 1024 * 1024,
+def size_shuffles(spark: SparkSession, shuffle_bytes: int, partition_bytes: int = 128 * 1024 * 1024,
                   minimum: int = 200) -> int:
-    """Size shuffles for a job reading about ``input_bytes``.
-
-    The shuffle starts with one partition per ``partition_bytes`` of input (at least
-    ``minimum``), so no reducer is handed more than its share even before adaptive
-    execution measures the data; adaptive execution then merges partitions smaller
-    than ``partition_bytes`` and splits skewed ones. Scans read splits of the same size.
+    """Size shuffles for a job whose largest shuffle carries about ``shuffle_bytes``.
+
+    A shuffle carries the projected columns after map-side aggregation, usually far less
+    than the bytes read, so estimate it from the columns a job keys and aggregates. The
+    shuffle starts with one partition per ``partition_bytes`` (at least ``minimum``),
+    so no reducer is handed more than its share even before adaptive execution measures
+    the data; adaptive execution then merges partitions smaller than
+    ``partition_bytes`` and splits skewed ones. Scans read splits of the same size.
     Returns the partition count that was set.
     """
-    partitions = max(minimum, -(-input_bytes // partition_bytes))
+    partitions = max(minimum, -(-shuffle_bytes // partition_bytes))
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes))
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(partition_bytes))

@@ -1,4 +1,4 @@
-"""Shuffle sizing from the input size."""
+"""Shuffle sizing from the size of the largest shuffle."""
 
 from __future__ import annotations
 
@@ -11,13 +11,13 @@ KEYS = [
 ]
 
 
-def test_partitions_follow_input_size(spark):
+def test_partitions_follow_shuffle_size(spark):
     before = {k: spark.conf.get(k, None) for k in KEYS}
     try:
         mib = 1024 * 1024
-        # 100 TiB of input in 128 MiB partitions.
-        assert size_shuffles(spark, 100 * 1024 * 1024 * mib) == 819200
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "819200"
+        # 10 TiB shuffled in 128 MiB partitions.
+        assert size_shuffles(spark, 10 * 1024 * 1024 * mib) == 81920
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "81920"
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(128 * mib)
         # A partial partition still gets its own reducer; small inputs keep the minimum.
         assert size_shuffles(spark, 300 * 128 * mib + 1) == 301
