@@ -128,19 +128,22 @@ COUNTRY_TOTALS = "country string, customers bigint, total_payments bigint, total
 
 def _customer_increment(key, batches, state: GroupState):
     """Per customer and batch: the succeeded amount (NULL when every amount is NULL),
-    the number of payments and whether these are the customer's first payments."""
+    the number of payments and whether these are the customer's first payments.
+
+    The customer's rows are consumed one Arrow batch at a time with running totals, so
+    a customer holding a large share of a micro-batch needs constant memory.
+    """
     import pandas as pd
 
-    amounts = [a for b in batches for a in b["amount"]]
-    known = [a for a in amounts if a is not None and a == a]
+    revenue, payments = None, 0
+    for part in batches:
+        payments += len(part)
+        known = part["amount"].dropna()
+        if len(known):
+            revenue = (revenue or Decimal(0)) + sum(known, Decimal(0))
     first = not state.exists
     state.update((True,))
-    yield pd.DataFrame({
-        "customer_id": [key[0]],
-        "revenue": [sum(known, Decimal(0)) if known else None],
-        "payments": [len(amounts)],
-        "first": [first],
-    })
+    yield pd.DataFrame({"customer_id": [key[0]], "revenue": [revenue], "payments": [payments], "first": [first]})
 
 
 def event_counts_stream(spark: SparkSession, source: str, store: TableStore, files_per_batch: int = 1,
@@ -191,24 +194,50 @@ ALERT_STATE = T.StructType([
 ])
 
 
+# Attempt order within an invoice; rows with no time come last.
+ATTEMPT_ORDER = ["processed_at", "id"]
+SUCCESS = ("succeeded", "refunded")
+
+
+def _first_attempts(rows):
+    """The first success and the first two failures of ``rows`` in attempt order."""
+    import pandas as pd
+
+    ok = rows[rows["status"].isin(SUCCESS)].sort_values(ATTEMPT_ORDER).head(1)
+    bad = rows[rows["status"] == "failed"].sort_values(ATTEMPT_ORDER).head(2)
+    return pd.concat([ok, bad])
+
+
 def _alert_state(key, batches, state: GroupState):
     """Per invoice: count failures in (processed_at, id) order and raise the alert at
-    the second failure unless a success came strictly earlier."""
+    the second failure unless a success came strictly earlier.
+
+    Only the first success and the first two failures of the batch can change the
+    alert or the earliest success; later failures only add to the count. Those few rows
+    are kept while the invoice's rows stream past one Arrow batch at a time, so an
+    invoice with very many attempts needs constant memory.
+    """
     import pandas as pd
 
     if state.exists:
         failed, success_at, alerted_at, customer = state.get
     else:
         failed, success_at, alerted_at, customer = 0, None, None, None
-    rows = pd.concat(list(batches)).sort_values(["processed_at", "id"])
+    kept, failures = None, 0
+    for part in batches:
+        failures += int((part["status"] == "failed").sum())
+        kept = _first_attempts(part if kept is None else pd.concat([kept, part[kept.columns]]))
+    rows = kept.sort_values(ATTEMPT_ORDER)
     for status, at, cust in zip(rows["status"], rows["processed_at"], rows["customer_id"]):
-        if status in ("succeeded", "refunded"):
+        if status in SUCCESS:
             if success_at is None or at < success_at:
                 success_at = at
         elif status == "failed":
             failed += 1
+            failures -= 1
             if failed == 2 and alerted_at is None and (success_at is None or success_at >= at):
                 alerted_at, customer = at, cust
+    failed += failures
     state.update((failed, success_at, alerted_at, customer))
     if alerted_at is not None:
         yield pd.DataFrame(
