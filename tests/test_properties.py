@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerline.model import AS_OF
-from ledgerline.operators import billing, dashboard, lifecycle, metrics
+from ledgerline.operators import analytics, billing, dashboard, lifecycle, metrics
 from ledgerline.sources.tables import load_tables
 
 
@@ -85,3 +85,24 @@ def test_running_mrr_floor_keeps_negative_total(spark):
 def test_reactivation_gap_counts_whole_days(spark, sf001):
     for r in lifecycle.detect_reactivations(load_tables(spark, sf001), AS_OF).collect():
         assert r.gap_days == int((r.reactivated_at - r.last_cancelled_at).total_seconds() // 86400)
+
+
+def test_method_mix_counts_every_payment_once(spark, sf001):
+    t = load_tables(spark, sf001)
+    rows = analytics.payment_method_mix(t).collect()
+    assert sum(r.attempts for r in rows) == t.payments.select("id").distinct().count()
+    assert {r.payment_method for r in rows} <= {"card", "eft", "paypal", "unknown"}
+    for r in rows:
+        assert r.succeeded + r.failed + r.refunded <= r.attempts
+        assert r.failure_rate_pct is not None and Decimal(0) <= r.failure_rate_pct <= Decimal(100)
+
+
+def test_aging_buckets_add_up_to_open_invoices(spark, sf001):
+    t = load_tables(spark, sf001)
+    rows = analytics.invoice_aging_buckets(t, AS_OF).collect()
+    open_invoices = t.once("invoices", "status", "created_at", "amount").filter(
+        (F.col("status") == "unpaid") & (F.col("created_at") <= F.lit(AS_OF))
+    )
+    assert sum(r.invoices for r in rows) == open_invoices.count()
+    assert sum(r.amount for r in rows) == open_invoices.agg(F.sum("amount")).collect()[0][0]
+    assert [r.from_days for r in rows] == sorted(r.from_days for r in rows)
