@@ -109,14 +109,15 @@ def kpi_snapshot(t: Tables, as_of: datetime = AS_OF) -> DataFrame:
     """One-row headline summary from one set of inputs.
 
     Every part is planned from the same ``Tables`` bundle, whose file listings are
-    fixed when the bundle is loaded, so all values describe one snapshot. The MRR
-    summary is one DataFrame shared by the run rate and the growth figures, so its
-    aggregation is planned once and its exchange reused.
+    fixed when the bundle is loaded, so all values describe one snapshot. One
+    aggregate of the active subscriptions feeds MRR, ARR, the overall ARPU and the
+    growth figures' fallback, so it is planned once and its exchange reused.
     """
-    summary = metrics.mrr_summary(t)
+    totals = metrics.active_totals(t)
+    summary = metrics.summary_of(totals)
     rate = rate_of(summary)
-    overall = metrics.arpu(t).filter(F.col("plan") == "Overall").select(
-        F.coalesce(half_up_integer(F.col("arpu")), F.lit(0)).alias("arpu")
+    overall = totals.select(
+        F.coalesce(half_up_integer(metrics.arpu_value(F.col("annual"), F.col("n"))), F.lit(0)).alias("arpu")
     )
     churn = metrics.monthly_churn(t).agg(F.max_by("churn_rate_pct", "month").alias("latest_churn"))
     nrr = metrics.net_revenue_retention(t).agg(F.max_by("nrr_pct", "month").alias("latest_nrr"))

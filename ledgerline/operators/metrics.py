@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import (
@@ -60,15 +60,30 @@ def mrr_summary(t: Tables) -> DataFrame:
     ARR is the rounded exact annual sum; MRR is that unrounded sum / 12, so ARR can
     differ from 12 x MRR. With no active rows the single row is (NULL, NULL, 0).
     """
+    return summary_of(active_totals(t))
+
+
+def active_totals(t: Tables) -> DataFrame:
+    """One row: the exact annual value (``annual``) and the number (``n``) of active
+    subscriptions with a known plan. MRR, ARR and the overall ARPU all derive from it."""
     active = priced(t.subscriptions.filter(_active()), t.plans)
-    total = active.agg(F.sum("annual_value").alias("annual"), F.count(F.lit(1)).alias("n"))
-    return total.select(
+    return active.agg(F.sum("annual_value").alias("annual"), F.count(F.lit(1)).alias("n"))
+
+
+def summary_of(totals: DataFrame) -> DataFrame:
+    """``mrr_summary`` from the ``active_totals`` row."""
+    return totals.select(
         mrr_from_annual(F.col("annual")).alias("mrr"),
         round_money(F.col("annual")).alias("arr"),
         F.col("n").cast("bigint").alias("active_subscriptions"),
     )
 
 
+def arpu_value(annual: Column, n: Column) -> Column:
+    """Mean monthly value: exact annual sum / (12 x count), rounded half-up to cents."""
+    return round_money(ratio(annual, n * F.lit(12)))
+
+
 def monthly_churn(t: Tables) -> DataFrame:
     """Per start month: starts, cancellations, and cancellations / starts x 100.
 
@@ -152,7 +167,7 @@ def arpu(t: Tables) -> DataFrame:
     return both.select(
         "plan",
         F.col("n").cast("bigint").alias("customers"),
-        round_money(ratio(F.col("annual"), F.col("n") * F.lit(12))).alias("arpu"),
+        arpu_value(F.col("annual"), F.col("n")).alias("arpu"),
     ).orderBy(F.col("arpu").desc_nulls_first(), F.col("plan"))
 
 
