@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, decontamination, language_id, licence_scan, secret_scan
+from ledgerline.llm import bpe, decontamination, language_id, licence_scan, line_dedup, secret_scan
 from ledgerline.llm.tables import read_table
 from ledgerline.session import new_work_dir
 
@@ -51,3 +51,9 @@ def document_secrets(spark: SparkSession, location: str) -> DataFrame:
 def document_licences(spark: SparkSession, location: str) -> DataFrame:
     """Documents that are a known licence, and the licence notices among the lines of each."""
     return licence_scan.scan_licences(read_table(spark, location, "documents"), licence_scan.known_licences(spark))
+
+
+def documents_without_repeated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's text without lines that are similar to an earlier line of the corpus."""
+    documents = read_table(spark, location, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(documents)

@@ -1,10 +1,14 @@
-"""Reading the corpus tables and keeping intermediate results in the shared folder."""
+"""Reading the corpus tables, keeping intermediate results, and joins with small tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.session import shared_dir
+from ledgerline.session import new_work_dir, shared_dir
+
+# Rows of a few numbers each that may be sent to every executor.
+MOST_BROADCAST_ROWS = 1_000_000
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -13,9 +17,21 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute a small table once into the shared checkpoint folder and cut its lineage.
 
     A later loss of executors then costs no recomputation of what came before.
     """
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Compute a large table once into Parquet files in the shared folder."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def small_or_shuffled(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if a count shows that it is small; otherwise as it is."""
+    return F.broadcast(df) if df.count() <= MOST_BROADCAST_ROWS else df
