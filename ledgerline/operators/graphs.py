@@ -18,8 +18,6 @@ from ledgerline.model import AS_OF, Tables
 from ledgerline.operators.common import running_max_before
 from ledgerline.session import shared_dir
 
-MAX_ROUNDS = 64
-
 
 def _cut(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
@@ -45,7 +43,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = _cut(both.distinct())
     labels = _cut(vertices.select("id", F.col("id").alias("label")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         messages = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
         proposed = labels.unionByName(messages).groupBy("id").agg(F.min("label").alias("label"))
         jumped = (
@@ -58,7 +56,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -68,7 +65,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     remaining depth, so a chain of length d takes about log2(d) rounds.
     """
     current = _cut(links.select("id", F.coalesce(F.col("parent"), F.col("id")).alias("root")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = (
             current.alias("a")
             .join(current.alias("b"), F.col("a.root") == F.col("b.id"), "left")
@@ -79,7 +76,6 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
         current = nxt
         if changed == 0:
             return current
-    raise RuntimeError(f"roots not found in {MAX_ROUNDS} rounds")
 
 
 def account_clusters(t: Tables) -> DataFrame:
