@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, decontamination, language_id, licence_scan, line_dedup, secret_scan
+from ledgerline.llm import bpe, decontamination, language_id, licence_scan, line_dedup, near_duplicates, secret_scan
 from ledgerline.llm.tables import read_table
 from ledgerline.session import new_work_dir
 
@@ -57,3 +57,8 @@ def documents_without_repeated_lines(spark: SparkSession, location: str) -> Data
     """Every document's text without lines that are similar to an earlier line of the corpus."""
     documents = read_table(spark, location, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(documents)
+
+
+def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, location, "documents"))
