@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, decontamination, language_id, licence_scan, line_dedup, near_duplicates, secret_scan
+from ledgerline.llm import bpe, decontamination, language_id, licence_scan, line_dedup, near_duplicates, secret_scan, vector_search
 from ledgerline.llm.tables import read_table
 from ledgerline.session import new_work_dir
 
@@ -62,3 +62,8 @@ def documents_without_repeated_lines(spark: SparkSession, location: str) -> Data
 def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, location, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The ten nearest of all embeddings for every hundredth of them."""
+    return vector_search.top_k(read_table(spark, location, "embeddings"), F.col("vec_id") % 100 == 0)
