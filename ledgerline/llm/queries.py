@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, decontamination, language_id, licence_scan, line_dedup, near_duplicates, secret_scan, vector_search
+from ledgerline.llm import bpe, decontamination, language_id, licence_scan, line_dedup, near_duplicates, repeated_passages, secret_scan, vector_search
 from ledgerline.llm.tables import read_table
 from ledgerline.session import new_work_dir
 
@@ -67,3 +67,8 @@ def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
     """The ten nearest of all embeddings for every hundredth of them."""
     return vector_search.top_k(read_table(spark, location, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def documents_without_repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """How much of every document is left without byte strings found elsewhere too."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, location, "documents")).drop("kept")
