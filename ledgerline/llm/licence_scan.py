@@ -27,7 +27,7 @@ def canonical(text: Column) -> Column:
     told = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}(©]*(copyright|\(c\)|©)[ \t]*(\(c\)|©|[0-9]|by\b)[^\n]*$", " ")
     plain = F.regexp_replace(told, r"[^\p{L}\p{N}]+", " ")
     for kept, others in SPELLINGS:
-        plain = F.regexp_replace(plain, rf"\b({others})", kept)
+        plain = F.regexp_replace(plain, f"({others})", kept)
     return F.trim(plain)
 
 

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.byte_hashes import BASE, U, batches_of, mix, shingle_hashes, word_hashes
@@ -174,8 +174,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     classes = sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     meeting = sets.join(classes, ["digest", "doc_id"], "left_semi").dropDuplicates(["doc_id"]).select(
         "doc_id", F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
-    leading = meeting.groupBy("key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("met")).where("met > 1").drop("met")
-    shared = stored(meeting.join(leading, "key"), "meetings")
+    same_key = Window.partitionBy("key")
+    shared = stored(meeting.withColumns({
+        "first": F.min("doc_id").over(same_key), "met": F.count(F.lit(1)).over(same_key)}).where("met > 1").drop("met"), "meetings")
     near = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * SIMILARITY
 
     # In a large group most documents are similar to its first one.

@@ -121,9 +121,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     # Where surroundings differ, one run of each kind stands for all equal ones.
     runs_of = F.collect_list(F.struct("first", "last")).alias("runs")
     varied = named.where("varied and leads").groupBy("doc_id").agg(runs_of)
-    strings = stored(documents.join(varied, "doc_id").mapInPandas(single_strings, "doc_id long, first long, name long"), "strings")
-    twice = strings.groupBy("name").count().where("count > 1").select("name")
-    found = strings.join(twice, "name", "left_semi").select("doc_id", "first", F.col("first").alias("last"))
+    strings = documents.join(varied, "doc_id").mapInPandas(single_strings, "doc_id long, first long, name long")
+    found = strings.withColumn("met", F.count(F.lit(1)).over(Window.partitionBy("name"))).where("met > 1").select(
+        "doc_id", "first", F.col("first").alias("last"))
     removed = named.where("repeated").select("doc_id", "first", "last").union(found).groupBy("doc_id").agg(runs_of)
     return documents.join(removed, "doc_id", "left").mapInPandas(
         without_runs, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
