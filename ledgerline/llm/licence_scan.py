@@ -26,9 +26,11 @@ def canonical(text: Column) -> Column:
     """The text without copyright lines, punctuation, case and differences of spelling."""
     told = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}(©]*(copyright|\(c\)|©)[ \t]*(\(c\)|©|[0-9]|by\b)[^\n]*$", " ")
     plain = F.regexp_replace(told, r"[^\p{L}\p{N}]+", " ")
+    spelt = plain
     for kept, others in SPELLINGS:
-        plain = F.regexp_replace(plain, f"({others})", kept)
-    return F.trim(plain)
+        spelt = F.regexp_replace(spelt, f"({others})", kept)
+    any_other = "|".join(others for _, others in SPELLINGS)
+    return F.trim(F.when(plain.rlike(any_other), spelt).otherwise(plain))
 
 
 def digest(text: Column) -> Column:
