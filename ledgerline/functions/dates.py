@@ -1,4 +1,4 @@
-"""UTC calendar helpers. The session time zone must be UTC (see ``session.use_utc``)."""
+"""UTC calendar helpers. The session time zone must be UTC (see ``session.configure``)."""
 
 from __future__ import annotations
 

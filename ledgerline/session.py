@@ -24,12 +24,6 @@ RECOMMENDED_CONF = {
 }
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; month buckets and dates depend on it."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the recommended runtime settings to an existing session."""
     for key, value in RECOMMENDED_CONF.items():

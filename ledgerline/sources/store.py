@@ -90,20 +90,29 @@ class TableStore:
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
         self._all_entries().extend(r[:5] for r in rows)
 
-    def has_tag(self, name: str, tag: str) -> bool:
-        """Whether a write tagged ``tag`` (for example a stream epoch) is committed."""
-        return any(path.endswith(f"-{tag}") for _, _, path, _ in self._entries(name))
+    def tagged(self, name: str, tag: str) -> str | None:
+        """Folder of the committed write tagged ``tag`` (for example a stream epoch), if there is one."""
+        return next((path for _, _, path, _ in self._entries(name) if path.endswith(f"-{tag}")), None)
 
-    def _write(self, name: str, df: DataFrame, mode: str, fmt: str, tag: str | None = None, **options) -> str:
+    def _save(self, name: str, df: DataFrame, mode: str, fmt: str, tag: str | None = None, **options) -> str:
+        """Write a folder that no reader sees until it is committed."""
         suffix = f"{uuid.uuid4().hex[:8]}-{tag}" if tag else uuid.uuid4().hex[:16]
         path = f"{self.root}/{name}/{mode}-{suffix}"
         writer = df.write.mode("errorifexists").format(fmt)
         for key, value in options.items():
             writer = writer.option(key, value)
         writer.save(path)
+        return path
+
+    def _write(self, name: str, df: DataFrame, mode: str, fmt: str, tag: str | None = None, **options) -> str:
+        path = self._save(name, df, mode, fmt, tag, **options)
         self.commit(name, mode, path, fmt)
         return path
 
+    def replace_all(self, tables: dict[str, DataFrame], fmt: str = "parquet") -> None:
+        """Write new versions of several tables; readers see all of them or none."""
+        self._commit_many([(name, "replace", self._save(name, df, "replace", fmt), fmt) for name, df in tables.items()])
+
     def replace(self, name: str, df: DataFrame, fmt: str = "parquet", tag: str | None = None, **options) -> str:
         """Write a new version of a table; it replaces the previous one once committed."""
         return self._write(name, df, "replace", fmt, tag, **options)

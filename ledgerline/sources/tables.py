@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.model import SCHEMAS, TABLE_NAMES, Tables
-from ledgerline.session import use_utc
+from ledgerline.session import configure
 
 
 class SchemaMismatch(ValueError):
@@ -42,10 +42,10 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 def load_tables(spark: SparkSession, location: str, fmt: str = "parquet", register: bool = False) -> Tables:
     """Load the seven tables stored as ``<location>/<name>.<fmt>``.
 
-    Each table is read and checked when first used. The session time zone is set to UTC because months and dates are UTC calendar
-    values. With ``register=True`` each table is also a temporary view named after it.
+    Each table is read and checked when first used. The session gets the recommended settings:
+    UTC, because months and dates are UTC calendar values, and the splitting of hot keys. With ``register=True`` each table is also a temporary view named after it.
     """
-    use_utc(spark)
+    configure(spark)
 
     def loader(name):
         return lambda: read_table(spark, table_path(location, name, fmt), name, fmt)

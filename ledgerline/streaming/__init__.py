@@ -9,7 +9,7 @@ replays a batch never writes it twice.
 
 from __future__ import annotations
 
-from decimal import Decimal
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,52 +48,74 @@ def _run(stream, store: TableStore, name: str, batch_fn, output_mode: str = "app
     return writer.start()
 
 
-def ingest_payments(spark: SparkSession, source: str, store: TableStore, sink: str = "payments_sink",
-                    files_per_batch: int = 1, dedup_horizon: str = "30 days") -> StreamingQuery:
-    """Append each payment id once to the ``sink`` table.
-
-    Repeated deliveries are identical, so they share processed_at: deduplication
-    within an event-time watermark keeps the state bounded while dropping every copy
-    (a copy older than the watermark is dropped as late, never counted twice). A batch
-    replayed after a failure is recognised by its tag and not written again, so a batch
-    only appends its own rows and never reads the sink.
+def written_once(store: TableStore, name: str, tag: str, rows: Callable[[], DataFrame], schema) -> DataFrame:
+    """What the batch tagged ``tag`` added to a table: appended now, or by the same batch before a restart."""
+    path = store.tagged(name, tag) or store.append(name, rows(), tag=tag)
+    return store.spark.read.schema(schema).parquet(path)
+
+
+def first_deliveries(store: TableStore, sink: str, table: str, time: str, batch: DataFrame, tag: str) -> DataFrame:
+    """Rows of a micro-batch whose id was never delivered before, appended to the ``sink`` table.
+
+    Repeated deliveries are identical, so a copy carries the same ``time``: only the part of the
+    sink within the batch's range of times is searched, and Parquet statistics skip the rest.
+    However late a row or a copy arrives, it is kept once.
     """
-    stream = feed(spark, source, "payments", files_per_batch).withWatermark("processed_at", dedup_horizon)
-    once = stream.dropDuplicatesWithinWatermark(["id"])
+    schema = SCHEMAS[table]
+
+    def fresh() -> DataFrame:
+        rows = batch.dropDuplicates(["id"])
+        if not store.exists(sink):
+            return rows
+        micros = F.unix_micros(time)
+        first, last = batch.agg(F.min(micros), F.max(micros)).first()
+        start, end = (F.timestamp_micros(F.lit(x).cast("bigint")) for x in (first, last))
+        held = store.read(sink, schema).filter(F.col(time).between(start, end) | F.col(time).isNull())
+        return rows.join(held.select("id"), "id", "left_anti").select(*schema.fieldNames())
+
+    return written_once(store, sink, tag, fresh, schema)
+
+
+def ingest_payments(spark: SparkSession, source: str, store: TableStore, sink: str = "payments_sink",
+                    files_per_batch: int = 1) -> StreamingQuery:
+    """Append each payment id once to the ``sink`` table, in whatever order files arrive."""
 
     def write(batch: DataFrame, epoch: int) -> None:
-        tag = f"epoch{epoch}"
-        if store.has_tag(sink, tag):
-            return
-        store.append(sink, batch.select(*SCHEMAS["payments"].fieldNames()), tag=tag)
+        first_deliveries(store, sink, "payments", "processed_at", batch, f"epoch{epoch}")
+
+    return _run(feed(spark, source, "payments", files_per_batch), store, f"ingest_{sink}", write)
 
-    return _run(once, store, f"ingest_{sink}", write)
+
+COUNTRY_TOTALS = "country string, customers bigint, total_payments bigint, total_revenue decimal(20,2)"
 
 
 def revenue_by_country_stream(spark: SparkSession, source: str, customers: DataFrame, store: TableStore,
-                              files_per_batch: int = 1, dedup_horizon: str = "30 days") -> StreamingQuery:
+                              files_per_batch: int = 1) -> StreamingQuery:
     """Keep revenue by country current as succeeded payments arrive.
 
-    A stateful per-customer operator remembers which customers have paid before and
-    turns each batch into per-customer increments flagged with the first payment.
-    The increments, joined to the customer's country, are added to the exact
-    per-country sums (``country_totals``, one row per country), from which the country
-    table is recomputed exactly as the batch metric does. A batch writes only country
-    rows; the per-customer memory lives in the streaming state store.
+    A batch's new payments are summed per customer, joined to the customer's country and
+    added to the exact sums of ``country_totals`` (one row per country), from which the
+    country table is recomputed as the batch metric does. ``paying_customers`` lists who has
+    paid before, so a customer counts once.
     """
-    stream = feed(spark, source, "payments", files_per_batch).withWatermark("processed_at", dedup_horizon)
-    succeeded = stream.dropDuplicatesWithinWatermark(["id"]).filter(F.col("status") == "succeeded")
-    increments = succeeded.select("customer_id", "amount").groupBy("customer_id").applyInPandasWithState(
-        _customer_increment, CUSTOMER_INCREMENT, PAID_BEFORE, "update", GroupStateTimeout.NoTimeout
-    )
     places = customers.select(F.col("id").alias("customer_id"), "country")
 
+    def first_paid(paid: DataFrame) -> DataFrame:
+        ids = paid.select("customer_id")
+        known = "paying_customers"
+        return ids.join(store.read(known, ids.schema), "customer_id", "left_anti") if store.exists(known) else ids
+
     def write(batch: DataFrame, epoch: int) -> None:
         tag = f"epoch{epoch}"
-        if store.has_tag("revenue_by_country", tag):
+        if store.tagged("revenue_by_country", tag):
             return
-        if not store.has_tag("country_totals", tag):
-            sums = batch.join(places, "customer_id").groupBy("country").agg(
+        new = first_deliveries(store, "payments_sink", "payments", "processed_at", batch, tag)
+        paid = new.filter(F.col("status") == "succeeded").groupBy("customer_id").agg(
+            F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments"))
+        first = written_once(store, "paying_customers", tag, lambda: first_paid(paid), "customer_id string")
+        if not store.tagged("country_totals", tag):
+            flagged = paid.join(first.withColumn("first", F.lit(True)), "customer_id", "left")
+            sums = flagged.join(places, "customer_id").groupBy("country").agg(
                 F.count_if("first").alias("customers"),
                 F.sum("payments").alias("total_payments"),
                 F.sum("revenue").alias("total_revenue"),
@@ -113,68 +135,28 @@ def revenue_by_country_stream(spark: SparkSession, source: str, customers: DataF
         totals = store.read("country_totals", COUNTRY_TOTALS)
         store.replace("revenue_by_country", metrics.country_figures(totals), tag=tag)
 
-    return _run(increments, store, "revenue_by_country", write, output_mode="update")
+    return _run(feed(spark, source, "payments", files_per_batch), store, "revenue_by_country", write)
 
 
-CUSTOMER_INCREMENT = T.StructType([
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("revenue", T.DecimalType(20, 2)),
-    T.StructField("payments", T.LongType()),
-    T.StructField("first", T.BooleanType()),
-])
-PAID_BEFORE = T.StructType([T.StructField("paid", T.BooleanType())])
-COUNTRY_TOTALS = "country string, customers bigint, total_payments bigint, total_revenue decimal(20,2)"
-
-
-def _customer_increment(key, batches, state: GroupState):
-    """Per customer and batch: the succeeded amount (NULL when every amount is NULL),
-    the number of payments and whether these are the customer's first payments.
-
-    The customer's rows are consumed one Arrow batch at a time with running totals, so
-    a customer holding a large share of a micro-batch needs constant memory.
-    """
-    import pandas as pd
+def event_counts_stream(spark: SparkSession, source: str, store: TableStore, files_per_batch: int = 1) -> StreamingQuery:
+    """Events per (UTC month, event_type), each id once and however late it arrives.
 
-    revenue, payments = None, 0
-    for part in batches:
-        payments += len(part)
-        known = part["amount"].dropna()
-        if len(known):
-            revenue = (revenue or Decimal(0)) + sum(known, Decimal(0))
-    first = not state.exists
-    state.update((True,))
-    yield pd.DataFrame({"customer_id": [key[0]], "revenue": [revenue], "payments": [payments], "first": [first]})
-
-
-def event_counts_stream(spark: SparkSession, source: str, store: TableStore, files_per_batch: int = 1,
-                        late_tolerance: str = "91 days") -> StreamingQuery:
-    """Events per (UTC month, event_type) counted once per id, late rows included.
-
-    The watermark tolerates rows up to ``late_tolerance`` behind the latest event time
-    seen; the default covers 60 days of lateness plus the month by which a few rows are
-    dated ahead. Updated counts replace their keys in the ``event_counts`` table.
+    The counts of a batch's new events are added to the ``event_counts`` table.
     """
-    stream = feed(spark, source, "lifecycle_events", files_per_batch).withWatermark("occurred_at", late_tolerance)
-    counts = (
-        stream.dropDuplicatesWithinWatermark(["id"])
-        .groupBy(month_of(F.col("occurred_at")).alias("month"), "event_type")
-        .agg(F.count(F.lit(1)).alias("events"))
-    )
     schema = "month date, event_type string, events bigint"
 
     def write(batch: DataFrame, epoch: int) -> None:
         tag = f"epoch{epoch}"
-        if store.has_tag("event_counts", tag):
+        if store.tagged("event_counts", tag):
             return
-        updated = batch.select("month", "event_type", F.col("events").cast("bigint"))
-        merged = updated
+        new = first_deliveries(store, "events_sink", "lifecycle_events", "occurred_at", batch, tag)
+        counts = new.groupBy(month_of(F.col("occurred_at")).alias("month"), "event_type").agg(F.count(F.lit(1)).alias("events"))
         if store.exists("event_counts"):
-            prev = store.read("event_counts", schema)
-            kept = prev.join(updated, ["month", "event_type"], "left_anti")
-            merged = kept.unionByName(updated)
-        store.replace("event_counts", merged, tag=tag)
+            counts = store.read("event_counts", schema).unionByName(counts).groupBy("month", "event_type").agg(
+                F.sum("events").alias("events"))
+        store.replace("event_counts", counts, tag=tag)
 
-    return _run(counts, store, "event_counts", write, output_mode="update")
+    return _run(feed(spark, source, "lifecycle_events", files_per_batch), store, "event_counts", write)
 
 
 ALERT_SCHEMA = T.StructType([
@@ -183,14 +165,18 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("alerted_at", T.TimestampType()),
     T.StructField("failed_attempts", T.LongType()),
 ])
-# Alert updates as appended by each micro-batch, tagged with the batch number.
+# Invoices with an alert raised, one row each, for whoever sends the alerts.
+ALERTS_RAISED = "payment_alerts"
+# Later figures of alerts as appended by each micro-batch, tagged with the batch number.
 ALERT_LOG = "payment_alert_updates"
+ALERT_UPDATE = T.StructType([*ALERT_SCHEMA.fields, T.StructField("raised_now", T.BooleanType())])
 ALERT_LOG_SCHEMA = T.StructType([*ALERT_SCHEMA.fields, T.StructField("epoch", T.LongType())])
 ALERT_STATE = T.StructType([
     T.StructField("failed", T.LongType()),
     T.StructField("success_at", T.TimestampType()),
-    T.StructField("alerted_at", T.TimestampType()),
-    T.StructField("alert_customer", T.StringType()),
+    T.StructField("raised", T.BooleanType()),
+    *[T.StructField(f"{which}_{name}", kind) for which in ("first", "second") for name, kind in (
+        ("at", T.TimestampType()), ("id", T.StringType()), ("customer", T.StringType()))],
 ])
 
 
@@ -199,75 +185,61 @@ ATTEMPT_ORDER = ["processed_at", "id"]
 SUCCESS = ("succeeded", "refunded")
 
 
-def _first_attempts(rows):
-    """The first success and the first two failures of ``rows`` in attempt order."""
-    import pandas as pd
-
-    ok = rows[rows["status"].isin(SUCCESS)].sort_values(ATTEMPT_ORDER).head(1)
-    bad = rows[rows["status"] == "failed"].sort_values(ATTEMPT_ORDER).head(2)
-    return pd.concat([ok, bad])
-
-
 def _alert_state(key, batches, state: GroupState):
-    """Per invoice: count failures in (processed_at, id) order and raise the alert at
-    the second failure unless a success came strictly earlier.
+    """Per invoice: count failures and raise an alert at the second one in (processed_at, id)
+    order unless a success came strictly earlier.
 
-    Only the first success and the first two failures of the batch can change the
-    alert or the earliest success; later failures only add to the count. Those few rows
-    are kept while the invoice's rows stream past one Arrow batch at a time, so an
-    invoice with very many attempts needs constant memory.
+    The state is the number of failures, the earliest success and the two earliest failures,
+    so the decision is the same in whatever order attempts arrive, and an invoice with
+    very many attempts needs constant memory. An alert that a late success or failure
+    changes is sent on as an update; ``alerted_at`` is NULL if it no longer holds.
     """
     import pandas as pd
 
-    if state.exists:
-        failed, success_at, alerted_at, customer = state.get
-    else:
-        failed, success_at, alerted_at, customer = 0, None, None, None
-    kept, failures = None, 0
+    columns = ["processed_at", "id", "customer_id"]
+    failed, success_at, raised, *held = state.get if state.exists else (0, None, False, *[None] * 6)
+    earliest = pd.DataFrame([held[i : i + 3] for i in (0, 3) if held[i + 1] is not None], columns=columns)
     for part in batches:
-        failures += int((part["status"] == "failed").sum())
-        kept = _first_attempts(part if kept is None else pd.concat([kept, part[kept.columns]]))
-    rows = kept.sort_values(ATTEMPT_ORDER)
-    for status, at, cust in zip(rows["status"], rows["processed_at"], rows["customer_id"]):
-        if status in SUCCESS:
-            if success_at is None or at < success_at:
-                success_at = at
-        elif status == "failed":
-            failed += 1
-            failures -= 1
-            if failed == 2 and alerted_at is None and (success_at is None or success_at >= at):
-                alerted_at, customer = at, cust
-    failed += failures
-    state.update((failed, success_at, alerted_at, customer))
-    if alerted_at is not None:
-        yield pd.DataFrame(
-            {"invoice_id": [key[0]], "customer_id": [customer], "alerted_at": [alerted_at], "failed_attempts": [failed]}
-        )
-
-
-def failed_payment_alerts_stream(spark: SparkSession, source: str, store: TableStore, files_per_batch: int = 1,
-                                 dedup_horizon: str = "30 days") -> StreamingQuery:
+        success = part.loc[part["status"].isin(SUCCESS), "processed_at"].min()
+        if not pd.isna(success) and (success_at is None or success < success_at):
+            success_at = success
+        failures = part.loc[part["status"] == "failed", columns]
+        failed += len(failures)
+        if len(failures):
+            both = pd.concat([earliest.astype(failures.dtypes), failures])
+            earliest = both.sort_values(ATTEMPT_ORDER).head(2)
+    rows = [(None if pd.isna(at) else at, i, customer) for at, i, customer in earliest.itertuples(index=False)]
+    at, _, customer = rows[1] if len(rows) == 2 else (None, None, None)
+    due = at is not None and (success_at is None or success_at >= at)
+    rows += [(None, None, None)] * (2 - len(rows))
+    state.update((failed, success_at, raised or due, *rows[0], *rows[1]))
+    if due or raised:
+        yield pd.DataFrame({"invoice_id": [key[0]], "customer_id": [customer], "alerted_at": [at if due else pd.NaT],
+                            "failed_attempts": [failed], "raised_now": [due and not raised]})
+
+
+def failed_payment_alerts_stream(spark: SparkSession, source: str, store: TableStore,
+                                 files_per_batch: int = 1) -> StreamingQuery:
     """One alert per invoice at its second failed attempt without an earlier success.
 
-    A stateful per-invoice operator (``applyInPandasWithState``) keeps the failure
-    count, the first success and the alert. Each micro-batch appends only the invoices
-    whose alert changed, with the batch number, to the ``payment_alert_updates`` log,
-    so a batch costs what it changed rather than a rewrite of every alert;
-    ``current_alerts`` reads the latest row per invoice.
+    A stateful per-invoice operator decides. Each alert is appended once to the
+    ``payment_alerts`` table; what later attempts change about it goes to the
+    ``payment_alert_updates`` log, of which ``current_alerts`` reads the latest row per
+    invoice. Repeated deliveries are recognised however late they come, for which the
+    state store keeps every payment id (on disk, with the recommended settings).
     """
-    stream = feed(spark, source, "payments", files_per_batch).withWatermark("processed_at", dedup_horizon)
-    attempts = stream.dropDuplicatesWithinWatermark(["id"]).select(
+    attempts = feed(spark, source, "payments", files_per_batch).dropDuplicates(["id"]).select(
         "id", "invoice_id", "customer_id", "status", "processed_at"
     )
     alerts = attempts.groupBy("invoice_id").applyInPandasWithState(
-        _alert_state, ALERT_SCHEMA, ALERT_STATE, "update", GroupStateTimeout.NoTimeout
+        _alert_state, ALERT_UPDATE, ALERT_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
     def write(batch: DataFrame, epoch: int) -> None:
         tag = f"epoch{epoch}"
-        if store.has_tag(ALERT_LOG, tag):
-            return
-        store.append(ALERT_LOG, batch.withColumn("epoch", F.lit(epoch).cast("bigint")), tag=tag)
+        update = T.StructType([*ALERT_LOG_SCHEMA.fields, T.StructField("raised_now", T.BooleanType())])
+        changed = written_once(store, ALERT_LOG, tag, lambda: batch.withColumn("epoch", F.lit(epoch).cast("bigint")), update)
+        written_once(store, ALERTS_RAISED, tag, lambda: changed.filter("raised_now").select(*ALERT_SCHEMA.fieldNames()), ALERT_SCHEMA)
 
     return _run(alerts, store, "payment_alerts", write, output_mode="update")
 
@@ -281,4 +253,4 @@ def current_alerts(store: TableStore) -> DataFrame:
     log = store.read(ALERT_LOG, ALERT_LOG_SCHEMA)
     rest = [f.name for f in ALERT_SCHEMA.fields if f.name != "invoice_id"]
     latest = log.groupBy("invoice_id").agg(F.max_by(F.struct(*rest), "epoch").alias("alert"))
-    return latest.select("invoice_id", *[F.col(f"alert.{c}").alias(c) for c in rest])
+    return latest.filter("alert.alerted_at IS NOT NULL").select("invoice_id", *[F.col(f"alert.{c}").alias(c) for c in rest])

@@ -1,8 +1,8 @@
-"""The per-invoice alert step keeps only the first attempts, yet decides exactly like a
-fold over every attempt of the batch in order.
+"""The per-invoice alert step decides like a look at the invoice's whole history, in whatever
+order and in however many batches the attempts arrive.
 
-Attempt histories are generated here: ties on time, missing times and statuses, late
-successes, many failures, random earlier state, and rows split into several chunks.
+Attempt histories are made up here: ties on time, missing times and statuses, late
+successes, many failures, and rows split into several batches and chunks.
 """
 
 from __future__ import annotations
@@ -33,19 +33,14 @@ class FakeState:
         self.value = value
 
 
-def fold(prior, rows):
-    """Every attempt of the batch in (processed_at, id) order, missing times last."""
-    failed, success_at, alerted_at, customer = prior or (0, None, None, None)
-    rows = rows.sort_values(["processed_at", "id"])
-    for status, at, cust in zip(rows["status"], rows["processed_at"], rows["customer_id"]):
-        if status in ("succeeded", "refunded"):
-            if success_at is None or at < success_at:
-                success_at = at
-        elif status == "failed":
-            failed += 1
-            if failed == 2 and alerted_at is None and (success_at is None or success_at >= at):
-                alerted_at, customer = at, cust
-    return failed, success_at, alerted_at, customer
+def whole_history(rows):
+    """The alert that all attempts together call for: time, customer and number of failures."""
+    failed = rows[rows["status"] == "failed"].sort_values(["processed_at", "id"])
+    if len(failed) < 2 or pd.isna(failed.iloc[1]["processed_at"]):
+        return None
+    second = failed.iloc[1]
+    earlier = rows["status"].isin(["succeeded", "refunded"]) & (rows["processed_at"] < second["processed_at"])
+    return None if earlier.any() else (second["processed_at"], second["customer_id"], len(failed))
 
 
 def history(rng):
@@ -62,38 +57,24 @@ def history(rng):
     return df
 
 
-def prior_state(rng):
-    roll = rng.random()
-    if roll < 0.4:
-        return None
-    success = None if rng.random() < 0.6 else pd.Timestamp(datetime(2025, 1, 1) + timedelta(hours=rng.randint(0, 6)))
-    failed = rng.choice([0, 1, 1, 2, 3])
-    alerted = pd.Timestamp(datetime(2024, 12, 1)) if failed >= 2 and rng.random() < 0.5 else None
-    return failed, success, alerted, "c9" if alerted is not None else None
-
-
 def chunks(df, rng):
     cuts = sorted(rng.sample(range(1, len(df)), k=min(len(df) - 1, rng.randint(0, 3)))) if len(df) > 1 else []
     edges = [0, *cuts, len(df)]
     return [df.iloc[a:b] for a, b in zip(edges, edges[1:])]
 
 
-def same(a, b):
-    return all((x is None and y is None) or (pd.isna(x) and pd.isna(y)) or x == y for x, y in zip(a, b))
-
-
-def test_first_attempts_decide_like_the_full_fold():
+def test_any_order_of_arrival_decides_like_the_whole_history():
     rng = random.Random(7)
     for _ in range(600):
         rows = history(rng)
-        prior = prior_state(rng)
-        want = fold(prior, rows)
-        state = FakeState(prior)
-        out = list(_alert_state(("inv",), iter(chunks(rows, rng)), state))
-        assert same(state.value, want), (prior, rows, state.value, want)
-        if want[2] is not None:
-            assert len(out) == 1
-            assert out[0]["failed_attempts"][0] == want[0]
-            assert same((out[0]["alerted_at"][0], out[0]["customer_id"][0]), (want[2], want[3]))
+        state, raised, last = FakeState(), 0, None
+        for batch in chunks(rows.sample(frac=1, random_state=rng.randint(0, 10**6)), rng):
+            for out in _alert_state(("inv",), iter(chunks(batch, rng)), state):
+                last = out.iloc[0]
+                raised += int(last["raised_now"])
+        due = whole_history(rows)
+        if due is None:
+            assert last is None or pd.isna(last["alerted_at"])
         else:
-            assert out == []
+            assert (last["alerted_at"], last["customer_id"], last["failed_attempts"]) == due
+        assert raised == (last is not None)

@@ -108,3 +108,35 @@ def test_failed_payment_alerts_match_attempt_history(spark, sf001, store):
             continue
         expected[inv] = (second, len(failed))
     assert got == expected
+
+
+def test_late_files_count_like_early_ones(spark, sf001, store):
+    """Newest file first, with a repeated delivery and a restart in between."""
+    t = load_tables(spark, sf001)
+    payments, pieces = split_feed(os.path.join(sf001, "payments.parquet"), 3)
+    events, event_pieces = split_feed(os.path.join(sf001, "lifecycle_events.parquet"), 3)
+    runs = [
+        lambda: streaming.ingest_payments(spark, payments, store, "ingested"),
+        lambda: streaming.revenue_by_country_stream(spark, payments, t.customers, store),
+        lambda: streaming.failed_payment_alerts_stream(spark, payments, store),
+        lambda: streaming.event_counts_stream(spark, events, store),
+    ]
+    for first, order in ((0, [2, 0]), (2, [1, 2])):
+        for n, piece in enumerate(order, first):
+            deliver(payments, pieces[piece], n)
+            deliver(events, event_pieces[piece], n)
+        for start in runs:
+            run(start())
+    once = t.payments.dropDuplicates(["id"])
+    assert store.read("ingested", once.schema).exceptAll(once).count() == 0
+    assert store.read("ingested", once.schema).count() == once.count()
+    by_country = metrics.revenue_by_country(t)
+    assert sorted(store.read("revenue_by_country", by_country.schema).collect(), key=str) == sorted(by_country.collect(), key=str)
+    counted = store.read("event_counts", "month date, event_type string, events bigint")
+    assert counted.agg(F.sum("events")).first()[0] == t.lifecycle_events.select("id").distinct().count()
+    # The same alerts as from one batch of everything, each raised once.
+    whole = TableStore(spark, tempfile.mkdtemp(prefix="stream-store-"))
+    run(streaming.failed_payment_alerts_stream(spark, os.path.join(sf001, "payments.parquet*"), whole))
+    assert sorted(streaming.current_alerts(store).collect()) == sorted(streaming.current_alerts(whole).collect())
+    raised = store.read(streaming.ALERTS_RAISED, streaming.ALERT_SCHEMA)
+    assert raised.count() == raised.select("invoice_id").distinct().count() >= streaming.current_alerts(store).count()

@@ -162,3 +162,23 @@ def test_daily_refresh_resumes_and_reruns_insert_nothing(spark, sf001):
     events = straight_store.read("lifecycle_events").count()
     refresh.lifecycle_refresh(straight_store, straight_store.tables(load_tables(spark, sf001)), AS_OF)
     assert straight_store.read("lifecycle_events").count() == events
+
+
+def test_a_stopped_delete_changes_no_table(spark, sf001, monkeypatch):
+    store = fresh_store(spark, sf001)
+    t = store.tables(load_tables(spark, sf001))
+    requested = t.customers.select(F.col("id").alias("customer_id"))
+    save, saved = store._save, []
+
+    def stops_at_the_third(name, *args, **kwargs):
+        if len(saved) == 3:
+            raise KeyboardInterrupt
+        saved.append(name)
+        return save(name, *args, **kwargs)
+
+    monkeypatch.setattr(store, "_save", stops_at_the_third)
+    with pytest.raises(KeyboardInterrupt):
+        delete_customers(store, t, requested)
+    assert saved == ["deletion_outcome", "customers", "subscriptions"]
+    after = TableStore(spark, store.root).tables(load_tables(spark, sf001))
+    assert after.customers.count() == t.customers.count() and after.subscriptions.count() == t.subscriptions.count()
