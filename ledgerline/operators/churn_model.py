@@ -1,7 +1,7 @@
 """Churn propensity: which live subscriptions are likely to cancel within six months.
 
 Features describe a subscription and its customer at a cutoff, using only rows dated
-before it: plan price and cycle, tenure, the customer's collection history (failed,
+before it: price paid and cycle, tenure, the customer's collection history (failed,
 succeeded and refunded attempts, recent failures), earlier cancellations and plan
 moves. A logistic regression (Spark ML, distributed L-BFGS) is trained on
 subscriptions live at the training cutoff, labelled by cancellation before as_of, and
@@ -14,14 +14,13 @@ from datetime import datetime, timezone
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import whole_days
 from ledgerline.model import AS_OF, Tables
-from ledgerline.operators.common import plan_catalogue
 
 TRAINING_CUTOFF = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
@@ -40,7 +39,7 @@ FEATURES = [
     "downgrades",
     "upgrades",
     "trial",
-    "unknown_plan",
+    "never_billed",
 ]
 
 
@@ -52,6 +51,21 @@ def live_at(subscriptions: DataFrame, at: datetime) -> DataFrame:
     )
 
 
+# Invoices for shorter periods are proration charges.
+REGULAR_DAYS = 30
+
+
+def monthly_price(invoices: DataFrame, at: datetime) -> DataFrame:
+    """Price of 30 days by the latest regular invoice that each subscription got before ``at``.
+
+    A subscription's row holds its current plan, which later changes overwrite; invoices don't change.
+    """
+    days = F.datediff("period_end", "period_start")
+    issued = invoices.filter((F.col("created_at") < F.lit(at)) & (days >= REGULAR_DAYS) & F.col("amount").isNotNull())
+    return issued.groupBy(F.col("subscription_id").alias("id")).agg(
+        F.max_by(F.col("amount").cast("double") * 30 / days, F.struct("period_start", "created_at", F.col("id"))).alias("price_monthly"))
+
+
 def churn_features(t: Tables, at: datetime) -> DataFrame:
     """One feature row per subscription live at ``at``, from rows dated before ``at``."""
     moment = F.lit(at)
@@ -74,7 +88,7 @@ def churn_features(t: Tables, at: datetime) -> DataFrame:
         F.count_if(et == "upgrade").alias("upgrades"),
     )
     j = (
-        live.join(plan_catalogue(t.plans), "plan_id", "left")
+        live.join(monthly_price(t.invoices, at), "id", "left")
         .join(pay, "customer_id", "left")
         .join(history, "customer_id", "left")
         .join(moves, "customer_id", "left")
@@ -98,7 +112,7 @@ def churn_features(t: Tables, at: datetime) -> DataFrame:
         F.coalesce(F.col("downgrades").cast("double"), zero).alias("downgrades"),
         F.coalesce(F.col("upgrades").cast("double"), zero).alias("upgrades"),
         F.when(F.col("trial_ends_at").isNotNull(), 1.0).otherwise(0.0).alias("trial"),
-        F.when(F.col("price_monthly").isNull(), 1.0).otherwise(0.0).alias("unknown_plan"),
+        F.when(F.col("price_monthly").isNull(), 1.0).otherwise(0.0).alias("never_billed"),
         F.col("cancelled_at"),
     )
 
@@ -116,14 +130,13 @@ def training_examples(t: Tables, cutoff: datetime = TRAINING_CUTOFF, as_of: date
 
 
 def fit_churn_model(examples: DataFrame) -> PipelineModel:
-    """Standardise the features and fit an L2-regularised logistic regression on the
-    training examples (held-out ids excluded). L-BFGS is deterministic for given data."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
+    """Fit an L2-regularised logistic regression, which standardises the features itself, on
+    the training examples (held-out ids excluded). L-BFGS is deterministic for given data."""
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0,
                             maxIter=100, tol=1e-6)
     train = examples.filter(~is_held_out(F.col("subscription_id")))
-    return Pipeline(stages=[assembler, scaler, lr]).fit(train)
+    return Pipeline(stages=[assembler, lr]).fit(train)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
