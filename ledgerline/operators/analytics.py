@@ -418,3 +418,42 @@ def invoice_aging_buckets(t: Tables, as_of: datetime = AS_OF) -> DataFrame:
         F.col("customers").cast("bigint"),
         F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(20,2)").alias("amount"),
     ).orderBy("from_days")
+
+
+# Points of a health score: what one failed collection or downgrade leaves of its part, and
+# the tenure in days that earns half of the rest.
+FAILURE_POINTS, DOWNGRADE_POINTS, TENURE_POINTS = 50, 30, 20
+HALF_TENURE_DAYS = 365
+
+
+def customer_health_scores(t: Tables, as_of: datetime = AS_OF) -> DataFrame:
+    """Every subscription live at ``as_of`` with a score from 0 to 100, higher being healthier.
+
+    Failed collections and downgrades up to ``as_of`` lower the score, tenure raises it; each part
+    is a ratio that never reaches its end, so one more failure or one more day always tells.
+    Failures are counted per invoice before they meet invoices.
+    """
+    now = F.lit(as_of)
+    live = t.subscriptions.filter((F.col("started_at") <= now) & (F.col("cancelled_at").isNull() | (F.col("cancelled_at") > now)))
+    failed = t.once("payments", "invoice_id", "status", "processed_at").filter(
+        (F.col("status") == "failed") & (F.col("processed_at") <= now)).groupBy("invoice_id").agg(F.count(F.lit(1)).alias("n"))
+    owners = t.invoices.select(F.col("id").alias("invoice_id"), F.col("subscription_id").alias("id"))
+    failures = owners.join(failed, "invoice_id").groupBy("id").agg(F.sum("n").alias("failed_collections"))
+    price = t.plans.select("id", "price_monthly")
+    changes = t.once("plan_changes", "subscription_id", "old_plan_id", "new_plan_id", "changed_at").filter(F.col("changed_at") <= now)
+    downgrades = (
+        changes.drop("id").join(price.toDF("old_plan_id", "old_price"), "old_plan_id")
+        .join(price.toDF("new_plan_id", "new_price"), "new_plan_id")
+        .filter("new_price < old_price")
+        .groupBy(F.col("subscription_id").alias("id")).agg(F.count(F.lit(1)).alias("downgrades"))
+    )
+    counted = live.join(failures, "id", "left").join(downgrades, "id", "left").select(
+        F.col("id").alias("subscription_id"),
+        "customer_id",
+        F.coalesce("failed_collections", F.lit(0)).cast("bigint").alias("failed_collections"),
+        F.coalesce("downgrades", F.lit(0)).cast("bigint").alias("downgrades"),
+        whole_days(F.col("started_at"), now).cast("bigint").alias("tenure_days"),
+    )
+    score = (FAILURE_POINTS / (1 + F.col("failed_collections")) + DOWNGRADE_POINTS / (1 + F.col("downgrades"))
+             + TENURE_POINTS * F.col("tenure_days") / (F.col("tenure_days") + HALF_TENURE_DAYS))
+    return counted.withColumn("health_score", score.cast("double"))

@@ -157,3 +157,13 @@ def next_in_order(line: DataFrame, key: str, time_col: str, order: list, carry:
             for i, c in enumerate(carry)
         ],
     )
+
+
+def shuffled_anew(per_key: DataFrame, key: str) -> DataFrame:
+    """An aggregate by ``key`` as one side of a join with that key's raw rows.
+
+    Adaptive execution splits a hot key's rows only if both sides come straight from a
+    shuffle, but an aggregate is already partitioned by its key and gets none. Recomputing
+    the key makes Spark shuffle the aggregate, one row per key, once more.
+    """
+    return per_key.withColumn(key, F.concat(key, F.lit("")))

@@ -34,6 +34,7 @@ from ledgerline.operators.common import (
     customer_names,
     plan_catalogue,
     priced,
+    shuffled_anew,
     succeeded_by_customer,
     union_all,
 )
@@ -267,7 +268,7 @@ def customer_cohorts(t: Tables) -> DataFrame:
 def retention_flags(subscriptions: DataFrame, horizons) -> DataFrame:
     """Per customer: cohort month, first start, and a 0/1 flag per horizon h telling
     whether any subscription covers the instant first start + h calendar months."""
-    first = first_starts(subscriptions)
+    first = shuffled_anew(first_starts(subscriptions), "customer_id")
     spells = subscriptions.select("customer_id", "started_at", "cancelled_at").join(first, "customer_id")
     flags = []
     for h in horizons:

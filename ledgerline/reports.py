@@ -134,7 +134,8 @@ def settle_invoices(spark: SparkSession, location: str) -> DataFrame:
 
 
 def payments_from_invoices(spark: SparkSession, location: str) -> DataFrame:
-    return billing.payments_from_invoices(tables(spark, location))
+    return billing.payments_from_invoices(tables(spark, location)).select(
+        "invoice_id", "customer_id", "amount", "status", "processed_at")
 
 
 def classify_churn(spark: SparkSession, location: str) -> DataFrame:
@@ -231,6 +232,10 @@ def invoice_aging_buckets(spark: SparkSession, location: str) -> DataFrame:
     return analytics.invoice_aging_buckets(tables(spark, location), AS_OF)
 
 
+def customer_health_scores(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.customer_health_scores(tables(spark, location), AS_OF)
+
+
 def dunning_queue(spark: SparkSession, location: str) -> DataFrame:
     return analytics.dunning_queue(tables(spark, location), AS_OF)
 
