@@ -5,31 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import new_work_dir, shared_dir
+from ledgerline.session import new_work_dir
 
 # Rows of a few numbers each that may be sent to every executor.
 MOST_BROADCAST_ROWS = 1_000_000
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The table ``<location>/<name>.parquet``, one file or a folder of part files."""
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Compute a small table once into the shared checkpoint folder and cut its lineage.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Compute a table once into Parquet files in the shared folder and cut its lineage.
 
-    A later loss of executors then costs no recomputation of what came before.
+    A later loss of executors then costs no recomputation of what came before. The shuffle files
+    behind the table are of no more use once it is written, so they are freed at once.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    conf, path = df.sparkSession.conf, new_work_dir(df.sparkSession, name)
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
+    return df.sparkSession.read.parquet(path)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Compute a large table once into Parquet files in the shared folder."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def settle(df: DataFrame) -> DataFrame:
+    """``stored`` for the small tables between the steps of an operator."""
+    return stored(df, "step")
 
 
 def small_or_shuffled(df: DataFrame) -> DataFrame:
