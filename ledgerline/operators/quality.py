@@ -98,11 +98,12 @@ def check_references(t: Tables) -> DataFrame:
     """Rows whose non-NULL foreign key matches no id of the referenced table."""
     parts = []
     for table, column, target in REFERENCES:
-        child = getattr(t, table).select(column).filter(F.col(column).isNotNull())
+        # Counting rows by key first keeps a hot key to one row per task in the join.
+        child = getattr(t, table).filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
         parent = getattr(t, target).select(F.col("id").alias(column))
         orphans = child.join(parent, column, "left_anti")
         parts.append(
-            orphans.agg(F.count(F.lit(1)).cast("bigint").alias("orphans")).select(
+            orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphans")).select(
                 F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "orphans"
             )
         )

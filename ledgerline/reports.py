@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.model import AS_OF, TABLE_NAMES, Tables
-from ledgerline.operators import analytics, billing, churn_model, dashboard, graphs, lifecycle, metrics, quality
+from ledgerline.operators import analytics, billing, churn_model, dashboard, graphs, lifecycle, metrics, quality, timelines, violations
 from ledgerline.plans import refresh
 from ledgerline.session import new_work_dir
 from ledgerline.sources.store import TableStore
@@ -32,6 +32,29 @@ def work_store(spark: SparkSession, name: str, location: str | None = None) -> T
     return store
 
 
+# Timelines
+
+
+def subscription_plan_history(spark: SparkSession, location: str) -> DataFrame:
+    return timelines.subscription_plan_history(tables(spark, location), AS_OF)
+
+
+def recognised_revenue(spark: SparkSession, location: str) -> DataFrame:
+    return timelines.recognised_revenue(tables(spark, location))
+
+
+def subscription_lifetime_value(spark: SparkSession, location: str) -> DataFrame:
+    return timelines.subscription_lifetime_value(tables(spark, location), AS_OF)
+
+
+def mrr_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return timelines.mrr_forecast(tables(spark, location))
+
+
+def audit_violations(spark: SparkSession, location: str) -> DataFrame:
+    return violations.audit_violations(tables(spark, location))
+
+
 # Metrics
 
 
