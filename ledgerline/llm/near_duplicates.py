@@ -45,6 +45,9 @@ LEAST_UNCOMMON, MOST_UNCOMMON = 0.33, 0.5
 # Documents and shingles that are counted together when the common ones are looked for.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 10_000, 6_000_000
 
+# 64-bit numbers in the parity of a whole set, which rules out most pairs before their sets are compared.
+PARITY_NUMBERS = 8
+
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
@@ -80,6 +83,12 @@ def segment_keys(shingles: np.ndarray, band: int, kind: int) -> np.ndarray:
     return mix(mix(parity) + segments[starts] * BASE + U(2 * band + kind))
 
 
+def whole_parity(shingles: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of shingles fell on them. Two sets differ in at least as many shingles as bits."""
+    bits = np.bincount((shingles % U(64 * PARITY_NUMBERS)).astype(np.int64), minlength=64 * PARITY_NUMBERS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def meeting_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     """All keys of a set: in its own size band, and in the next if a similar set can lie there."""
     n = len(shingles)
@@ -129,7 +138,7 @@ def common_shingles(documents: DataFrame) -> np.ndarray:
 
 
 def sketched(documents: DataFrame) -> DataFrame:
-    """Per document the size of its set, a digest of the set and its meeting keys."""
+    """Per document the size of its set, a digest of the set, its parity and its meeting keys."""
     shared = documents.sparkSession.sparkContext.broadcast(common_shingles(documents))
 
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -137,10 +146,10 @@ def sketched(documents: DataFrame) -> DataFrame:
             rows = []
             for shingles in shingle_sets(list(batch)):
                 digest = mix(np.array([mix(shingles).sum() + U(len(shingles))]))
-                rows.append((len(shingles), digest.view(np.int64)[0], meeting_keys(shingles, shared.value).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "keys"])
+                rows.append((len(shingles), digest.view(np.int64)[0], whole_parity(shingles), meeting_keys(shingles, shared.value).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "parity", "keys"])
 
-    columns = F.pandas_udf(sketch, "n_shingles bigint, digest bigint, keys array<bigint>")
+    columns = F.pandas_udf(sketch, "n_shingles bigint, digest bigint, parity array<bigint>, keys array<bigint>")
     return documents.select("doc_id", columns("text").alias("s")).select("doc_id", "s.*")
 
 
@@ -179,6 +188,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "first": F.min("doc_id").over(same_key), "met": F.count(F.lit(1)).over(same_key)}).where("met > 1").drop("met"), "meetings")
     near = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * SIMILARITY
 
+    # Similar sets differ in at most this share of their sizes' sum.
+    differing = sum(F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_NUMBERS))
+    few_differences = differing * (100 + SIMILARITY) <= (F.col("x.n") + F.col("y.n")) * (100 - SIMILARITY)
+
     # In a large group most documents are similar to its first one.
     to_first = settle(shared.where("doc_id != first").select(F.col("doc_id").alias("src"), F.col("first").alias("dst")).distinct())
     links = similar(to_first, documents)
@@ -186,14 +199,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     labels = connected_components(met, links)
 
     # Documents that still lie in different groups are compared wherever they meet.
-    labelled = shared.join(labels.withColumnRenamed("id", "doc_id"), "doc_id")
+    parities = sets.select("doc_id", "parity").dropDuplicates(["doc_id"])
+    labelled = shared.join(labels.withColumnRenamed("id", "doc_id").join(parities, "doc_id"), "doc_id")
     open_keys = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most").select("key")
     left = labelled.join(open_keys, "key", "left_semi")
     apart = left.alias("x").join(left.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") > F.col("y.doc_id"))
-                                 & (F.col("x.label") != F.col("y.label")) & near)
-    # Similar documents meet in a third of their segments; very few meetings are a coincidence.
-    pairs = settle(apart.groupBy(F.col("x.doc_id").alias("src"), F.col("y.doc_id").alias("dst")).agg(
-        F.count(F.lit(1)).alias("met"), F.min("x.n").alias("n")).where(F.col("met") >= F.least(F.lit(4), F.col("n") / 2)).drop("met", "n").join(to_first, ["src", "dst"], "left_anti"))
+                                 & (F.col("x.label") != F.col("y.label")) & near & few_differences)
+    # Similar documents may share no more than one key, so no pair is left out for sharing few.
+    pairs = settle(apart.select(F.col("x.doc_id").alias("src"), F.col("y.doc_id").alias("dst")).distinct().join(to_first, ["src", "dst"], "left_anti"))
     labels = connected_components(met, links.union(similar(pairs, documents)))
 
     named = classes.join(labels, F.col("doc_id") == F.col("id"), "left").select(
