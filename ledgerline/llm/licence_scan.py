@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.licence_texts import LICENCES, NOTICES
+from ledgerline.llm.licence_texts import NOTICES, whole_licences
 from ledgerline.llm.tables import stored
 
 # Spellings that mean the same in licences: the first form is kept.
@@ -48,7 +48,7 @@ def digest(plain: Column) -> Column:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in licence texts and notices: ``licence``, ``text``."""
-    return spark.createDataFrame([*LICENCES.items(), *((i, n) for n, i in NOTICES.items())], "licence string, text string")
+    return spark.createDataFrame([*whole_licences(), *((i, n) for n, i in NOTICES.items())], "licence string, text string")
 
 
 def scan_licences(documents: DataFrame, known: DataFrame) -> DataFrame:

@@ -1,9 +1,14 @@
 """Known licence texts and notices, by SPDX identifier.
 
-The texts are the public licence texts without their copyright lines; the notices are lines
-with which authors put a work under a licence.
+The texts are the public licence texts, the longer ones in the folder ``licences``; the notices
+are lines with which authors put a work under a licence.
 """
 
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
 LICENCES = {
     "MIT": """MIT License
 
@@ -32,3 +37,29 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "All rights reserved.": "LicenseRef-All-Rights-Reserved",
 }
+
+# Lines that may stand before the text of a short licence.
+HEADINGS = {
+    "BSD-2-Clause": ("BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'),
+}
+
+
+def forms_of(licence: str, text: str) -> set[str]:
+    """The forms in which a whole licence is found: with and without headings, list numbers and advice on its use."""
+    forms = {text}
+    if licence in HEADINGS:
+        forms |= {re.sub(r"(?m)^[ ]*[0-9][.] ", "", text)}
+        forms |= {f"All rights reserved.\n{form}" for form in forms}
+        forms |= {f"{heading}\n{form}" for form in forms for heading in HEADINGS[licence]}
+    terms = re.match(r"(?s)(.*\n)([ ]*END OF TERMS AND CONDITIONS)", text)
+    if terms:
+        forms |= {terms[1], terms[0]}
+    # The line for the author's name is a copyright line once it is filled in.
+    return forms | {re.sub(r"(?m)^[ ]*Copyright \[yyyy\].*$", "", form) for form in forms}
+
+
+def whole_licences() -> list[tuple[str, str]]:
+    """Every form of every known licence, with its identifier."""
+    stored = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in files(__package__).joinpath("licences").iterdir()}
+    return [(licence, form) for licence, text in (LICENCES | stored).items() for form in sorted(forms_of(licence, text))]
