@@ -14,8 +14,6 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +38,10 @@ FEATURES = 4096
 
 # Training texts per language: the model is fitted on a sample of about this many.
 SAMPLE_PER_LANGUAGE = 500
-# Languages told apart: those with the most training texts.
-MOST_LANGUAGES = 200
+# Machines are fitted for the values of two blocks of this many at once.
+BLOCK = 4
+# Weight of a machine's size against its errors, and the most steps to fit it.
+REGULARISATION, MOST_STEPS = 1e-3, 15
 
 # Bytes by what they mean here: letters in lower case, parts of other characters as they
 # are, and 0 for all that is no letter.
@@ -62,15 +62,67 @@ def trigram_features(texts: list[str]) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+def fit_machine(rows: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Weights of a linear support vector machine with squared errors; ``sides`` are 1 and -1.
+
+    Newton's method: each step is solved by conjugate gradients and halved until it is an improvement.
+    """
+    weights, n = np.zeros(rows.shape[1], dtype=np.float32), len(rows)
+
+    def loss(w: np.ndarray) -> float:
+        return REGULARISATION * float(w @ w) + float((np.maximum(1 - sides * (rows @ w), 0) ** 2).sum()) / n
+
+    for _ in range(MOST_STEPS):
+        short = 1 - sides * (rows @ weights)
+        held = rows[short > 0]
+        left = held.T @ (sides * short)[short > 0] / n - REGULARISATION * weights
+        step, way, size = np.zeros_like(weights), left.copy(), float(left @ left)
+        least = max(size * 1e-4, 1e-12)
+        for _ in range(30):
+            if size <= least:
+                break
+            bent = REGULARISATION * way + held.T @ (held @ way) / n
+            far = size / float(way @ bent)
+            step, left = step + far * way, left - far * bent
+            size, before = float(left @ left), size
+            way = left + size / before * way
+        now = loss(weights)
+        while (better := now - loss(weights + step)) < 0 and np.abs(step).max() > 1e-6:
+            step = step / 2
+        if better <= 1e-5 * now:
+            break
+        weights = weights + step
+    return weights.astype(np.float32)
+
+
 def one_against_one(examples: DataFrame, column: str, values: list[str]) -> list[tuple[str, str, np.ndarray]]:
-    """A linear support vector machine for every two of ``values``: positive means the first."""
-    machines = []
-    for a, b in combinations(values, 2):
-        pair = examples.where(F.col(column).isin(a, b)).select(
-            "features", (F.col(column) == a).cast("double").alias("label"))
-        fitted = LinearSVC(maxIter=15, regParam=1e-3, standardization=False).fit(pair)
-        machines.append((a, b, np.append(fitted.coefficients.toArray(), fitted.intercept).astype(np.float32)))
-    return machines
+    """A linear support vector machine for every two of ``values``: positive means the first.
+
+    One job fits them all: every two blocks of values meet in a group of their own.
+    """
+    if len(values) < 2:
+        return []
+    block = {value: i // BLOCK for i, value in enumerate(values)}
+    blocks = range(block[values[-1]] + 1)
+    groups = examples.sparkSession.createDataFrame(
+        [(v, min(b, c), max(b, c)) for v, b in block.items() for c in blocks], f"{column} string, low int, high int")
+
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        ends, found = (group["low"].iat[0], group["high"].iat[0]), []
+        of = group.groupby(column).indices
+        for a, b in combinations([v for v in values if v in of], 2):
+            if (block[a], block[b]) == ends:
+                rows = np.zeros((len(of[a]) + len(of[b]), FEATURES + 1), dtype=np.float32)
+                rows[:, -1] = 1
+                for row, i in zip(rows, [*of[a], *of[b]]):
+                    row[group["at"].iat[i]] = group["count"].iat[i]
+                sides = np.repeat(np.array([1, -1], dtype=np.float32), [len(of[a]), len(of[b])])
+                found.append((a, b, fit_machine(rows, sides)))
+        return pd.DataFrame(found, columns=["a", "b", "weights"])
+
+    fitted = examples.select(column, "at", "count").join(F.broadcast(groups), column).groupBy("low", "high").applyInPandas(
+        fit, "a string, b string, weights array<float>")
+    return [(r.a, r.b, np.array(r.weights, dtype=np.float32)) for r in fitted.toLocalIterator()]
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -81,27 +133,26 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     Returns the languages of each family and the machines between families and languages.
     """
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
-        F.col(text).alias("text"), F.col(lang).alias("lang"))
-    counts = {r.lang: r["count"] for r in
-              labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).groupBy(F.col(lang).alias("lang")).count()
-              .orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()}
+        F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("digest"))
+    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
     family = {code: FAMILY_OF.get(code, code) for code in sorted(counts)}
     members = {f: [c for c in family if family[c] == f] for f in sorted(set(family.values()))}
     model = {"members": members, "families": [], "languages": {f: [] for f in members}}
     if len(family) < 2:
         return model
-    share = F.lit(0.0)
-    for code, n in counts.items():
-        share = F.when(F.col("lang") == code, per_language / n).otherwise(share)
+    shares = labelled.sparkSession.createDataFrame([(c, per_language / n) for c, n in counts.items()], "lang string, share double")
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"lang": batch["lang"], "family": batch["lang"].map(family),
-                                "values": list(trigram_features(list(batch["text"])))})
-
-    sampled = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-    examples = sampled.mapInPandas(features, "lang string, family string, values array<float>").select(
-        "lang", "family", array_to_vector("values").alias("features")).persist()
+            rows = trigram_features(list(batch["text"]))
+            at = [np.flatnonzero(row) for row in rows]
+            yield pd.DataFrame({"lang": batch["lang"], "family": batch["lang"].map(family), "at": at,
+                                "count": [row[i] for row, i in zip(rows, at)]})
+
+    sampled = usable.join(F.broadcast(shares), "lang").where(
+        F.pmod("digest", F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    examples = sampled.select("lang", "text").mapInPandas(
+        features, "lang string, family string, at array<int>, count array<float>").persist()
     model["families"] = one_against_one(examples, "family", list(members))
     for f, codes in members.items():
         model["languages"][f] = one_against_one(examples, "lang", codes)
