@@ -36,7 +36,7 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 UNDETERMINED = "und"
 FEATURES = 4096
 
-# Training texts per language: the model is fitted on a sample of about this many.
+# Different training texts per language: the model is fitted on a sample of about this many.
 SAMPLE_PER_LANGUAGE = 500
 # Machines are fitted for the values of two blocks of this many at once.
 BLOCK = 4
@@ -129,12 +129,12 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                   per_language: int = SAMPLE_PER_LANGUAGE) -> dict:
     """Learn families and languages from rows with a text and a language.
 
-    Uses about ``per_language`` texts of each language, chosen by the hash of the text.
+    Uses about ``per_language`` different texts of each language, chosen by the hash of the text.
     Returns the languages of each family and the machines between families and languages.
     """
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("digest"))
-    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
+    counts = {r.lang: r["count"] for r in usable.select("lang", "digest").distinct().groupBy("lang").count().collect()}
     family = {code: FAMILY_OF.get(code, code) for code in sorted(counts)}
     members = {f: [c for c in family if family[c] == f] for f in sorted(set(family.values()))}
     model = {"members": members, "families": [], "languages": {f: [] for f in members}}
@@ -150,7 +150,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                                 "count": [row[i] for row, i in zip(rows, at)]})
 
     sampled = usable.join(F.broadcast(shares), "lang").where(
-        F.pmod("digest", F.lit(1 << 20)) < F.col("share") * (1 << 20))
+        F.pmod("digest", F.lit(1 << 20)) < F.col("share") * (1 << 20)).dropDuplicates(["lang", "digest"])
     examples = sampled.select("lang", "text").mapInPandas(
         features, "lang string, family string, at array<int>, count array<float>").persist()
     model["families"] = one_against_one(examples, "family", list(members))
