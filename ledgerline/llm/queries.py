@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, decontamination, language_id, licence_scan, line_dedup, near_duplicates, repeated_passages, secret_scan, vector_search
+from ledgerline.llm import (bpe, decontamination, language_id, lexical_search, licence_scan, line_dedup, matrix_search,
+                            near_duplicates, repeated_passages, secret_scan, vector_search)
 from ledgerline.llm.tables import read_table
 from ledgerline.session import new_work_dir
 
@@ -72,3 +73,13 @@ def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     """How much of every document is left without byte strings found elsewhere too."""
     return repeated_passages.remove_repeated_passages(read_table(spark, location, "documents")).drop("kept")
+
+
+def similar_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The twenty embeddings most similar to every twentieth of them, among all."""
+    return matrix_search.nearest(read_table(spark, location, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def documents_for_items(spark: SparkSession, location: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, location, "documents"), read_table(spark, location, "benchmark"))

@@ -42,3 +42,9 @@ def settle(df: DataFrame) -> DataFrame:
 def small_or_shuffled(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast if a count shows that it is small; otherwise as it is."""
     return F.broadcast(df) if df.count() <= MOST_BROADCAST_ROWS else df
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in batches of bounded size, so that long texts don't pile up in their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
