@@ -24,6 +24,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.tables import small_batches
+
 # How byte-level vocabularies cut text before merging: contractions, words, numbers and
 # symbols with one leading space, and runs of white space.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -142,16 +144,21 @@ class BytePairCodec:
         for piece in self.pieces.findall(part):
             if (ids := self.pieces_known.get(piece)) is None:
                 ids = self.encode_piece(piece.encode())
+                self.forget()
                 if len(piece) <= 64:
                     self.pieces_known[piece] = ids
             found += ids
         return ",".join([self.decimal[i] for i in found]), tuple(found)
 
+    def forget(self) -> None:
+        """Empty what is remembered of texts once there is too much of it."""
+        for kept in (self.known, self.pieces_known, self.fits):
+            if len(kept) >= REMEMBERED_CHUNKS:
+                kept.clear()
+
     def remember(self, chunk: str) -> tuple[str, tuple[int, ...]]:
         """The encoded part of a space and ``chunk``."""
-        if len(self.known) >= REMEMBERED_CHUNKS:
-            self.known.clear()
-            self.pieces_known.clear()
+        self.forget()
         if chunk.isalpha():
             ids = self.encode_piece((" " + chunk).encode())
             found = (",".join([self.decimal[i] for i in ids]), tuple(ids))
@@ -212,6 +219,7 @@ def encode_and_decode(documents: DataFrame, vocabulary: str, text: str = "text",
     by one, so repeated rows get equal results.
     """
     spark = documents.sparkSession
+    small_batches(spark)
     spark.sparkContext.addFile(vocabulary)
     name = vocabulary.rstrip("/").rsplit("/", 1)[-1]
     extra = ", token_ids array<int>" * keep_ids + ", decoded_text string" * keep_text

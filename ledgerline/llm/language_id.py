@@ -17,7 +17,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.byte_hashes import batches_of
+from ledgerline.llm.byte_hashes import BATCH_BYTES, batches_of
+from ledgerline.llm.tables import small_batches
 
 # Families of languages by ISO 639-1 code; a language not listed is a family of its own.
 FAMILIES = {
@@ -45,19 +46,32 @@ REGULARISATION, MOST_STEPS = 1e-3, 15
 
 # Bytes by what they mean here: letters in lower case, parts of other characters as they
 # are, and 0 for all that is no letter.
-LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 0 for b in range(256)])
+LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 0 for b in range(256)], dtype=np.uint32)
+
+
+def trigrams(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The feature of every letter with its neighbours, and which bytes these letters are, without the first and last byte."""
+    codes = LETTERS[np.frombuffer(data, dtype=np.uint8)]
+    real = codes[1:-1] > 0
+    return ((codes[:-2] * np.uint32(961) + codes[1:-1] * np.uint32(31) + codes[2:]) * np.uint32(2654435761) >> np.uint32(20))[real], real
 
 
 def trigram_features(texts: list[str]) -> np.ndarray:
-    """One row of unit length for each whole text: square roots of its trigram counts."""
+    """One row of unit length for each whole text: square roots of its trigram counts.
+
+    Long texts are counted piece by piece, so memory doesn't grow with them.
+    """
     rows = np.zeros((len(texts), FEATURES), dtype=np.float32)
     data = [t.encode() for t in texts]
     for first, last in batches_of(data):
-        codes = LETTERS[np.frombuffer(b"  ".join([*data[first:last], b""]), dtype=np.uint8)]
-        spot = np.repeat(np.arange(last - first), [len(t) + 2 for t in data[first:last]])
-        grams = (codes[:-2] * 961 + codes[1:-1] * 31 + codes[2:]) * 2654435761 % (1 << 32) >> 20
-        grams = grams[real := (codes[1:-1] > 0)] + spot[1:-1][real] * FEATURES
-        rows[first:last] = np.bincount(grams, minlength=(last - first) * FEATURES).reshape(-1, FEATURES)
+        if last == first + 1:
+            for at in range(0, len(data[first]), BATCH_BYTES):
+                piece = b" " * (at == 0) + data[first][max(at - 1, 0) : at + BATCH_BYTES + 1] + b" " * (at + BATCH_BYTES >= len(data[first]))
+                rows[first] += np.bincount(trigrams(piece)[0], minlength=FEATURES)
+            continue
+        grams, real = trigrams(b" " + b"  ".join([*data[first:last], b""]))
+        row = np.repeat(np.arange(last - first), [len(t) + 2 for t in data[first:last]])[: len(real)][real]
+        rows[first:last] = np.bincount(row * FEATURES + grams, minlength=(last - first) * FEATURES).reshape(-1, FEATURES)
     np.sqrt(rows, out=rows)
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
@@ -132,6 +146,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     Uses about ``per_language`` different texts of each language, chosen by the hash of the text.
     Returns the languages of each family and the machines between families and languages.
     """
+    small_batches(labelled.sparkSession)
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("digest"))
     counts = {r.lang: r["count"] for r in usable.select("lang", "digest").distinct().groupBy("lang").count().collect()}
@@ -179,6 +194,7 @@ def predict_language(documents: DataFrame, model: dict, text: str = "text") -> D
     A null text, one without a letter, and every text when no language was learned get
     ``und`` and 0. All columns are kept; those named as the new ones are replaced.
     """
+    small_batches(documents.sparkSession)
     members = model["members"]
     names = list(members)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.byte_hashes import BASE, U, batches_of, mix, shingle_hashes, word_hashes
 from ledgerline.llm.decontamination import lower_ascii
-from ledgerline.llm.tables import settle, small_or_shuffled, stored
+from ledgerline.llm.tables import settle, small_batches, small_or_shuffled, stored
 from ledgerline.operators.graphs import connected_components
 
 SHINGLE_WORDS = 5
@@ -36,14 +36,16 @@ MEETING_SEGMENTS = 64
 
 # Shingles in more than one of this many documents are left out of the sketches of documents
 # that mostly consist of others; passages found everywhere then bring no pairs together.
-# There are at most this many times the mean number of shingles of a document.
 COMMON_ONE_IN = 500
 # Documents below the first share of uncommon shingles don't use sketches without the common
 # ones; documents above the second use no others. If one of two similar documents is above the
 # second, the other is above the first, so they always have one kind in common.
 LEAST_UNCOMMON, MOST_UNCOMMON = 0.33, 0.5
-# Documents and shingles that are counted together when the common ones are looked for.
-BLOCK_DOCUMENTS, BLOCK_SHINGLES = 10_000, 6_000_000
+# Shingles share counters, the fewest there are; as many as an average document has shingles, times
+# ``COMMON_ONE_IN`` and this number, keep the counts of uncommon ones low at every size of the corpus.
+FEWEST_COUNTERS, COUNTERS_TIMES = 1 << 20, 4
+# Counters that are summed together, and shingles that are counted at once.
+PIECE, COUNTED_AT_ONCE = 4096, 1 << 20
 
 # 64-bit numbers in the parity of a whole set, which rules out most pairs before their sets are compared.
 PARITY_NUMBERS = 8
@@ -94,8 +96,7 @@ def meeting_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     n = len(shingles)
     if not n:
         return shingles
-    spot = np.minimum(np.searchsorted(common, shingles), max(len(common) - 1, 0))
-    rare = shingles[common[spot] != shingles] if len(common) else shingles
+    rare = shingles[~common[(shingles % U(len(common))).astype(np.int64)]]
     own = int(np.log(n) / np.log(BAND) + 1e-9)
     bands = [own] + [own + 1] * (n * 100 >= BAND ** (own + 1) * SIMILARITY)
     keys = []
@@ -107,39 +108,48 @@ def meeting_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(keys))
 
 
-def common_shingles(documents: DataFrame) -> np.ndarray:
-    """Shingles found in more than one of ``COMMON_ONE_IN`` documents, sorted.
+def common_counters(documents: DataFrame) -> np.ndarray:
+    """Which counters belong to shingles found in more than one of ``COMMON_ONE_IN`` documents.
 
-    Each block of documents reports the shingles that are frequent in it, a bounded number.
-    Which shingles are left out never changes what is found, only how many pairs are verified.
+    A shingle's counter is its hash modulo their number, and all documents are counted. A shingle may count as
+    common because of another: which ones are left out never changes what is found, only how many pairs are verified.
     """
+    size = documents.agg(F.count(F.lit(1)).alias("documents"), F.avg(F.octet_length("text")).alias("bytes")).first()
+    width = 1 << int(max(FEWEST_COUNTERS, COUNTERS_TIMES * COMMON_ONE_IN * (size.bytes or 0) / 5) - 1).bit_length()
 
-    def frequent(sets: list[np.ndarray]) -> pd.DataFrame:
-        found, n = np.unique(np.concatenate([*sets, np.empty(0, U)]), return_counts=True)
-        often = n > max(2, len(sets) / (2 * COMMON_ONE_IN))
-        return pd.DataFrame({"shingle": found[often].view(np.int64), "n": n[often]})
+    def pieces(counts: dict[int, np.ndarray]) -> pd.DataFrame:
+        return pd.DataFrame({"piece": list(counts), "counts": [c.tobytes() for c in counts.values()]})
 
-    def in_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, held = [], 0
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts, waiting, held = np.zeros(width, np.int64), [], 0
         for batch in batches:
             for shingles in shingle_sets(list(batch["text"])):
-                block.append(shingles)
+                waiting.append(shingles % U(width))
                 held += len(shingles)
-                if held > BLOCK_SHINGLES:
-                    yield frequent(block)
-                    block, held = [], 0
-        yield frequent(block)
+                if held > COUNTED_AT_ONCE:
+                    counts += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=width)
+                    waiting, held = [], 0
+        if held:
+            counts += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=width)
+        yield pieces({i: c for i, c in enumerate(counts.astype(np.int32).reshape(-1, PIECE)) if c.any()})
+
+    def common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, counts in zip(batch["piece"], batch["counts"], strict=True):
+                total[piece] = total.get(piece, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
+        often = {i: c * COMMON_ONE_IN > max(size.documents, 4 * COMMON_ONE_IN) for i, c in total.items()}
+        yield pieces({i: np.packbits(c) for i, c in often.items() if c.any()})
 
-    total = documents.count()
-    found = documents.select("text").coalesce(1 + total // BLOCK_DOCUMENTS).mapInPandas(
-        in_blocks, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n")).where(
-        F.col("n") * COMMON_ONE_IN > max(total, 4 * COMMON_ONE_IN)).select("shingle").toPandas()
-    return np.sort(found["shingle"].to_numpy(dtype=np.int64).view(U))
+    form, found = "piece long, counts binary", np.zeros((width // PIECE, PIECE), bool)
+    for r in documents.select("text").mapInPandas(count, form).repartition("piece").mapInPandas(common, form).toLocalIterator():
+        found[r.piece] = np.unpackbits(np.frombuffer(r.counts, np.uint8))
+    return found.reshape(-1)
 
 
 def sketched(documents: DataFrame) -> DataFrame:
     """Per document the size of its set, a digest of the set, its parity and its meeting keys."""
-    shared = documents.sparkSession.sparkContext.broadcast(common_shingles(documents))
+    shared = documents.sparkSession.sparkContext.broadcast(common_counters(documents))
 
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -176,6 +186,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     smallest ``doc_id`` it is linked with, itself included. Null texts and texts without words have
     empty sets and are linked with nothing. ``doc_id`` names a document.
     """
+    small_batches(documents.sparkSession)
     documents = documents.select("doc_id", F.coalesce(lower_ascii(F.col("text")), F.lit("")).alias("text"))
     sketches = stored(sketched(documents), "sketches")
     sets = sketches.where("n_shingles > 0")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.byte_hashes import BASE, INVERSE, U, batches_of, mix, powers, prefix_sums, span_hashes
-from ledgerline.llm.tables import stored
+from ledgerline.llm.tables import small_batches, stored
 
 LENGTH = 200
 PIECE = 64
@@ -106,6 +106,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     remaining bytes, which may cut a character in two. Null and shorter texts lose nothing.
     ``doc_id`` (a whole number) names a document; rows without one are left out.
     """
+    small_batches(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).where(
         "doc_id is not null")
     runs = documents.mapInPandas(sampled, "first long, last long, piece long, whole long, doc_id long")
@@ -122,8 +123,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     runs_of = F.collect_list(F.struct("first", "last")).alias("runs")
     varied = named.where("varied and leads").groupBy("doc_id").agg(runs_of)
     strings = documents.join(varied, "doc_id").mapInPandas(single_strings, "doc_id long, first long, name long")
-    found = strings.withColumn("met", F.count(F.lit(1)).over(Window.partitionBy("name"))).where("met > 1").select(
-        "doc_id", "first", F.col("first").alias("last"))
+    found = stored(strings.withColumn("met", F.count(F.lit(1)).over(Window.partitionBy("name"))).where("met > 1").select(
+        "doc_id", "first", F.col("first").alias("last")), "strings")
     removed = named.where("repeated").select("doc_id", "first", "last").union(found).groupBy("doc_id").agg(runs_of)
     return documents.join(removed, "doc_id", "left").mapInPandas(
         without_runs, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
