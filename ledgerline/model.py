@@ -79,6 +79,15 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Reference data beside the billing tables: the base currency's value of one unit of each other, by day.
+EXCHANGE_RATES = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("currency", T.StringType()),
+    T.StructField("rate_date", T.DateType()),
+    T.StructField("zar_per_unit", T.DecimalType(12, 6)),
+    T.StructField("published_at", T.TimestampType()),
+])
+
 # Columns the source schema allows to be NULL; every other column is required.
 NULLABLE = {
     "customers": {"country"},

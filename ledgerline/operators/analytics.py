@@ -281,67 +281,15 @@ def approx_ltv_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
     ).orderBy("segment")
 
 
-def exchange_rates(spark: SparkSession, rates: dict[str, float], reporting: str = "ZAR") -> DataFrame:
-    """A rates dimension: (currency, reporting_currency, rate) for each source currency."""
-    return spark.createDataFrame(
-        [(c, reporting, str(r)) for c, r in rates.items()], "currency string, reporting_currency string, rate string"
-    ).select("currency", "reporting_currency", F.col("rate").cast("decimal(18,8)").alias("rate"))
-
-
-def normalised_currency(c: F.Column) -> F.Column:
-    """Currency code trimmed, upper case and without inner spaces ('ZA R' -> 'ZAR')."""
-    return F.upper(F.regexp_replace(c, r"\s+", ""))
-
-
-def revenue_in_reporting_currency(t: Tables, rates: DataFrame, default_currency: str = "ZAR") -> DataFrame:
-    """Invoiced and collected amounts per month and invoice currency, restated in the
-    reporting currency.
-
-    Currency codes are normalised; an invoice without a currency is taken to be in
-    ``default_currency`` (the system's only billing currency). Collected money is the
-    succeeded payments of each invoice, in that invoice's currency. Amounts whose
-    currency has no rate keep a NULL restated value, so they are visible, not dropped.
-    """
-    collected = (
-        t.once("payments", "invoice_id", "amount", "status").filter(F.col("status") == "succeeded")
-        .groupBy("invoice_id")
-        .agg(F.sum("amount").alias("collected"))
-    )
-    inv = t.invoices.select(
-        F.col("id").alias("invoice_id"),
-        month_of(F.col("period_start").cast("timestamp")).alias("month"),
-        F.coalesce(normalised_currency(F.col("currency")), F.lit(default_currency)).alias("currency"),
-        "amount",
-    ).join(collected, "invoice_id", "left")
-    per = inv.groupBy("month", "currency").agg(
-        F.count(F.lit(1)).alias("invoices"),
-        F.sum("amount").alias("invoiced"),
-        F.coalesce(F.sum("collected"), F.lit(0)).alias("collected"),
-    )
-    restated = per.join(rates, "currency", "left")
-    return restated.select(
-        "month",
-        "currency",
-        F.col("invoices").cast("bigint"),
-        F.col("invoiced").cast("decimal(20,2)").alias("invoiced_amount"),
-        F.col("collected").cast("decimal(20,2)").alias("collected_amount"),
-        "reporting_currency",
-        round_money(F.col("invoiced") * F.col("rate")).alias("invoiced_reporting"),
-        round_money(F.col("collected") * F.col("rate")).alias("collected_reporting"),
-    ).orderBy("month", "currency")
-
-
 __all__ = [
     "approx_ltv_quantiles",
     "approx_paying_customers_by_month",
     "customer_360",
     "dunning_queue",
-    "exchange_rates",
     "monthly_collected_revenue",
     "plan_change_summary",
     "renewals_due",
     "revenue_concentration",
-    "revenue_in_reporting_currency",
     "survival_by_plan",
     "trial_conversion",
 ]

@@ -24,15 +24,15 @@ from ledgerline.sources.writes import publish
 
 
 def billing_run(store: TableStore, t: Tables, as_of: datetime = AS_OF) -> DataFrame:
-    """Bill every due period, settle all invoices and write the merged invoices table.
+    """Bill every due period, settle all invoices and bring the invoices table up to date.
 
+    Only months whose invoices changed are written, and the report is committed together with them.
     Returns one row per (subscription_id, period_start) with is_new, amount, status and
     paid_at, read back from what was written.
     """
     invoices, report = bill_due_periods(t, as_of)
-    store.replace("invoices", invoices)
-    path = store.replace("billing_report", report)
-    return store.spark.read.parquet(path)
+    store.replace_changed({"invoices": invoices}, {"billing_report": report})
+    return store.read("billing_report", report.schema)
 
 
 EVENT_KEY = ["customer_id", "event_type", "occurred_at"]
@@ -71,34 +71,38 @@ def lifecycle_refresh(store: TableStore, t: Tables, as_of: datetime = AS_OF) ->
 
 
 def apply_plan_changes(store: TableStore, t: Tables) -> DataFrame:
-    """Write subscriptions carrying the plan of their latest change as a new version;
-    the previous version stays readable until this one commits."""
-    store.replace("subscriptions", lifecycle.apply_plan_changes(t))
+    """Bring subscriptions to the plan of their latest change, writing only the parts that
+    hold a changed one; the previous version stays readable until this one commits."""
+    store.replace_changed({"subscriptions": lifecycle.apply_plan_changes(t)})
     return store.read("subscriptions")
 
 
 RULES = ("not_null", "enum", "length", "reference", "duplicate")
 
 
-def validate_and_quarantine(store: TableStore, t: Tables) -> DataFrame:
+def validate_and_quarantine(store: TableStore, t: Tables, keep_valid: bool = False) -> DataFrame:
     """Split every table into valid and quarantined rows, in one pass per table.
 
     Each table is written once, partitioned by ``quarantined``: the ``false`` folder
     holds the valid rows and the ``true`` folder the quarantined rows with the rules
-    they broke. Rule counts are observed during that write.
+    they broke. Rule counts are observed during that write. With ``keep_valid`` the valid
+    rows become the store's version of every table, without being copied again.
     """
     flags = quality.quarantine_flags(t)
-    summary = []
+    summary, valid = [], []
     for table, df in flags.items():
         obs = Observation(f"quarantine_{table}")
         counted = df.observe(
-            obs, *[F.count_if(F.array_contains(F.col("rules"), r)).alias(r) for r in RULES]
+            obs, F.count_if(F.size("rules") == 0).alias("valid"), *[F.count_if(F.array_contains(F.col("rules"), r)).alias(r) for r in RULES]
         ).withColumn("quarantined", F.size("rules") > 0)
         path = f"{store.root}/quarantine/{table}-{uuid.uuid4().hex[:12]}"
         counted.write.partitionBy("quarantined").parquet(path)
         store.commit(f"quarantine_{table}", "replace", path, "parquet")
         got = obs.get
+        valid.append((table, "replace", f"{path}/quarantined=false", "parquet") if got["valid"] else (table, "in parts", "", "parquet"))
         summary.extend((table, r, int(got[r])) for r in RULES if got[r])
+    if keep_valid:
+        store.commit_all(valid)
     return store.spark.createDataFrame(summary, "table_name string, rule string, rows bigint")
 
 
@@ -167,7 +171,8 @@ def _completed(store: TableStore, as_of: datetime) -> dict[str, int]:
 def daily_refresh(store: TableStore, location: str, as_of: datetime = AS_OF, until: str | None = None) -> DataFrame:
     """Load, validate, bill, refresh lifecycle events and publish metrics for one as_of.
 
-    Each stage reads the tables as the earlier stages left them in the store. A stage
+    Each stage reads the tables as the earlier stages left them in the store, so quarantined
+    rows are neither billed nor counted. A stage
     is recorded in the stage log only after its writes commit; a restarted run skips
     recorded stages, so it ends with the same tables and publication as an
     uninterrupted one, and a second complete run inserts nothing. ``until`` stops after
@@ -184,7 +189,7 @@ def daily_refresh(store: TableStore, location: str, as_of: datetime = AS_OF, unt
         if stage == "load_tables":
             rows = table_counts(t).count()
         elif stage == "validate_and_quarantine":
-            rows = validate_and_quarantine(store, t).count()
+            rows = validate_and_quarantine(store, t, keep_valid=True).count()
         elif stage == "billing_run":
             rows = billing_run(store, t, as_of).count()
         elif stage == "lifecycle_refresh":

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.model import AS_OF, TABLE_NAMES, Tables
-from ledgerline.operators import analytics, billing, churn_model, dashboard, graphs, lifecycle, metrics, quality, timelines, violations
-from ledgerline.plans import refresh
+from ledgerline.operators import analytics, billing, churn_model, currency, dashboard, event_checks, graphs, lifecycle, metrics, quality, segments, timelines, violations
+from ledgerline.plans import accounts, refresh
 from ledgerline.session import new_work_dir
 from ledgerline.sources.store import TableStore
-from ledgerline.sources.tables import load_tables as _load, table_counts, table_path
+from ledgerline.sources.tables import load_exchange_rates, load_tables as _load, table_counts, table_path
 from ledgerline import streaming
 
 
@@ -292,8 +292,26 @@ def approx_ltv_quantiles(spark: SparkSession, location: str) -> DataFrame:
 
 
 def revenue_in_reporting_currency(spark: SparkSession, location: str) -> DataFrame:
-    rates = analytics.exchange_rates(spark, {"ZAR": 1.0}, reporting="ZAR")
-    return analytics.revenue_in_reporting_currency(tables(spark, location), rates)
+    return currency.revenue_in_reporting_currency(tables(spark, location), load_exchange_rates(spark, location))
+
+
+def revenue_in_local_currency(spark: SparkSession, location: str) -> DataFrame:
+    return currency.revenue_in_local_currency(tables(spark, location), load_exchange_rates(spark, location))
+
+
+def lifecycle_sequence_errors(spark: SparkSession, location: str) -> DataFrame:
+    return event_checks.lifecycle_sequence_errors(tables(spark, location))
+
+
+def event_payload_inventory(spark: SparkSession, location: str) -> DataFrame:
+    return event_checks.event_payload_inventory(tables(spark, location))
+
+
+def segment_retention(spark: SparkSession, location: str) -> DataFrame:
+    """Writes the stored summaries first and combines those."""
+    store = work_store(spark, "segment_retention")
+    store.replace("segments", segments.segment_summaries(tables(spark, location), AS_OF))
+    return segments.segment_retention(store.read("segments", segments.SUMMARY))
 
 
 def churn_propensity_model(spark: SparkSession, location: str) -> DataFrame:
@@ -331,6 +349,11 @@ def lifecycle_refresh(spark: SparkSession, location: str) -> DataFrame:
     return refresh.lifecycle_refresh(store, store.tables(tables(spark, location)), AS_OF)
 
 
+def merge_duplicate_customers(spark: SparkSession, location: str) -> DataFrame:
+    store = work_store(spark, "merge_duplicate_customers", location)
+    return accounts.merge_duplicate_customers(store, store.tables(tables(spark, location)))
+
+
 def publish_metrics(spark: SparkSession, location: str) -> DataFrame:
     store = work_store(spark, "publish_metrics")
     return refresh.publish_metrics(store, tables(spark, location), AS_OF)

@@ -4,7 +4,8 @@ Every write goes to a new sub-folder; it becomes part of a table only when a row
 appended to the store's commit log, after Spark has committed the data. Readers see the
 files listed by the log, so a write that stops half-way is never read, and the previous
 version stays readable until the new one commits. A ``replace`` starts a new file set;
-an ``append`` adds a folder to the current set without copying the table.
+an ``append`` adds a folder to the current set without copying the table. ``replace_changed``
+keeps a table in parts and writes only those parts whose rows differ in the new version.
 
 The log is a small JSON table; reading it is the only driver-side read. A store
 object reads the log once and then tracks its own commits, so one job at a time
@@ -18,13 +19,26 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.model import SCHEMAS, Tables
 
 LOG_SCHEMA = "name string, seq long, mode string, path string, format string, committed_at timestamp"
 
 
+# Tables whose rows belong to a month, by the column that says which; others are cut by hashed ids.
+MONTH_OF = {"invoices": "period_start", "payments": "processed_at", "lifecycle_events": "occurred_at", "plan_changes": "changed_at"}
+KEY_PARTS = 64
+
+
+def part_of(name: str) -> Column:
+    """The part of a table that a row belongs to."""
+    if name in MONTH_OF:
+        return F.concat(F.lit("month-"), F.coalesce(F.date_format(MONTH_OF[name], "yyyy-MM"), F.lit("none")))
+    return F.concat(F.lit("keys-"), F.pmod(F.xxhash64("id"), F.lit(KEY_PARTS)).cast("string"))
+
+
 class TableStore:
     """Versioned tables under ``root`` (any Hadoop-compatible path)."""
 
@@ -55,20 +69,31 @@ class TableStore:
 
     def files(self, name: str) -> tuple[list[str], str | None]:
         """Folders of the current file set of a table and their format."""
-        current: list[str] = []
-        fmt = None
+        current, fmt, _ = self._current(name)
+        return list(current.values()), fmt
+
+    def _current(self, name: str) -> tuple[dict[str, str], str | None, bool]:
+        """Folders of a table by part or path, their format, and whether all are parts."""
+        current: dict[str, str] = {}
+        fmt, parted = None, False
         for _, mode, path, f in self._entries(name):
-            if mode == "replace":
-                current = []
-            current.append(path)
-            fmt = f
-        return current, fmt
+            if mode in ("replace", "in parts"):
+                current, parted = {}, mode == "in parts"
+            key = path.rsplit("=", 1)[-1] if mode in ("part", "no part") else path
+            if mode in ("replace", "append", "part"):
+                current[key] = path
+            elif mode == "no part":
+                current.pop(key, None)
+            fmt, parted = f, parted and mode != "append"
+        return current, fmt, parted
 
     def exists(self, name: str) -> bool:
-        return bool(self.files(name)[0])
+        return bool(self._entries(name))
 
     def read(self, name: str, schema=None) -> DataFrame:
         paths, fmt = self.files(name)
+        if not paths and self.exists(name) and name in SCHEMAS:
+            return self.spark.createDataFrame([], schema or SCHEMAS[name])
         if not paths:
             raise KeyError(f"table {name} has no committed data in {self.root}")
         reader = self.spark.read.format(fmt or "parquet")
@@ -80,9 +105,9 @@ class TableStore:
 
     def commit(self, name: str, mode: str, path: str, fmt: str) -> None:
         """Record a folder that is fully written as a replace or append of a table."""
-        self._commit_many([(name, mode, path, fmt)])
+        self.commit_all([(name, mode, path, fmt)])
 
-    def _commit_many(self, entries) -> None:
+    def commit_all(self, entries) -> None:
         """Append log rows for committed writes, in one small JSON file."""
         now = datetime.now(timezone.utc)
         base = int(now.timestamp() * 1_000_000)
@@ -111,7 +136,36 @@ class TableStore:
 
     def replace_all(self, tables: dict[str, DataFrame], fmt: str = "parquet") -> None:
         """Write new versions of several tables; readers see all of them or none."""
-        self._commit_many([(name, "replace", self._save(name, df, "replace", fmt), fmt) for name, df in tables.items()])
+        self.commit_all([(name, "replace", self._save(name, df, "replace", fmt), fmt) for name, df in tables.items()])
+
+    def _part_digests(self, name: str, df: DataFrame) -> dict[str, tuple]:
+        """Rows and a sum of row hashes of every part: one small aggregate, no rows are shuffled."""
+        hashes = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+        found = df.groupBy(part_of(name).alias("part")).agg(F.count(F.lit(1)).alias("n"), hashes.alias("h"))
+        return {r.part: (r.n, r.h) for r in found.collect()}
+
+    def replace_changed(self, tables: dict[str, DataFrame], whole: dict[str, DataFrame] | None = None) -> None:
+        """Bring tables to new versions by writing only the parts that differ.
+
+        The first such write of a table writes all its parts. ``whole`` tables are replaced as they are. Readers
+        see all changes or none.
+        """
+        entries = []
+        for name, df in tables.items():
+            new, (_, _, parted) = self._part_digests(name, df), self._current(name)
+            old = self._part_digests(name, self.read(name).select(df.columns)) if parted and self.files(name)[0] else {}
+            changed = sorted(part for part in new if new[part] != old.get(part))
+            if not parted:
+                entries.append((name, "in parts", "", "parquet"))
+            if changed:
+                path = f"{self.root}/{name}/parts-{uuid.uuid4().hex[:16]}"
+                rows = df.withColumn("_part", part_of(name)).where(F.col("_part").isin(changed))
+                rows.hint("rebalance", "_part").write.partitionBy("_part").parquet(path)
+                entries += [(name, "part", f"{path}/_part={part}", "parquet") for part in changed]
+            entries += [(name, "no part", f"_part={part}", "parquet") for part in sorted(old.keys() - new.keys())]
+        entries += [(name, "replace", self._save(name, df, "replace", "parquet"), "parquet") for name, df in (whole or {}).items()]
+        if entries:
+            self.commit_all(entries)
 
     def replace(self, name: str, df: DataFrame, fmt: str = "parquet", tag: str | None = None, **options) -> str:
         """Write a new version of a table; it replaces the previous one once committed."""
@@ -134,4 +188,4 @@ class TableStore:
         each table, without copying them."""
         missing = [n for n in names if not self.exists(n)]
         if missing:
-            self._commit_many([(n, "replace", os.path.join(location, f"{n}.{fmt}"), fmt) for n in missing])
+            self.commit_all([(n, "replace", os.path.join(location, f"{n}.{fmt}"), fmt) for n in missing])

@@ -11,8 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerline.model import SCHEMAS, TABLE_NAMES, Tables
+from ledgerline.model import EXCHANGE_RATES, SCHEMAS, TABLE_NAMES, Tables
 from ledgerline.session import configure
 
 
@@ -24,9 +25,9 @@ def table_path(location: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(location, f"{name}.{fmt}")
 
 
-def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet", declared: StructType | None = None) -> DataFrame:
     """Read one table with its declared schema, failing on a schema mismatch."""
-    declared = SCHEMAS[name]
+    declared = declared or SCHEMAS[name]
     found = {f.name: f.dataType for f in spark.read.format(fmt).load(path).schema.fields}
     problems = []
     for field in declared.fields:
@@ -56,6 +57,11 @@ def load_tables(spark: SparkSession, location: str, fmt: str = "parquet", regist
     return tables
 
 
+def load_exchange_rates(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
+    """The daily exchange rates stored as ``<location>/exchange_rates.<fmt>``."""
+    return read_table(spark, table_path(location, "exchange_rates", fmt), "exchange_rates", fmt, EXCHANGE_RATES)
+
+
 def table_counts(tables: Tables) -> DataFrame:
     """One row per table: rows read (repeats included) and distinct non-NULL ids."""
     parts = [
