@@ -28,7 +28,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     before = conf.get(FREE_SHUFFLES)
     conf.set(FREE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        # Hashes of words recur, but a dictionary of the usual size is too small for them.
+        df.write.option("parquet.dictionary.page.size", 8 << 20).parquet(path)
     finally:
         conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.parquet(path)
