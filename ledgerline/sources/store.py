@@ -119,11 +119,11 @@ class TableStore:
         """Folder of the committed write tagged ``tag`` (for example a stream epoch), if there is one."""
         return next((path for _, _, path, _ in self._entries(name) if path.endswith(f"-{tag}")), None)
 
-    def _save(self, name: str, df: DataFrame, mode: str, fmt: str, tag: str | None = None, **options) -> str:
+    def _save(self, name: str, df: DataFrame, mode: str, fmt: str, tag: str | None = None, parts: list[str] | None = None, **options) -> str:
         """Write a folder that no reader sees until it is committed."""
         suffix = f"{uuid.uuid4().hex[:8]}-{tag}" if tag else uuid.uuid4().hex[:16]
         path = f"{self.root}/{name}/{mode}-{suffix}"
-        writer = df.write.mode("errorifexists").format(fmt)
+        writer = df.write.mode("errorifexists").format(fmt).partitionBy(parts or [])
         for key, value in options.items():
             writer = writer.option(key, value)
         writer.save(path)
@@ -134,10 +134,6 @@ class TableStore:
         self.commit(name, mode, path, fmt)
         return path
 
-    def replace_all(self, tables: dict[str, DataFrame], fmt: str = "parquet") -> None:
-        """Write new versions of several tables; readers see all of them or none."""
-        self.commit_all([(name, "replace", self._save(name, df, "replace", fmt), fmt) for name, df in tables.items()])
-
     def _part_digests(self, name: str, df: DataFrame) -> dict[str, tuple]:
         """Rows and a sum of row hashes of every part: one small aggregate, no rows are shuffled."""
         hashes = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
@@ -158,9 +154,8 @@ class TableStore:
             if not parted:
                 entries.append((name, "in parts", "", "parquet"))
             if changed:
-                path = f"{self.root}/{name}/parts-{uuid.uuid4().hex[:16]}"
                 rows = df.withColumn("_part", part_of(name)).where(F.col("_part").isin(changed))
-                rows.hint("rebalance", "_part").write.partitionBy("_part").parquet(path)
+                path = self._save(name, rows.hint("rebalance", "_part"), "parts", "parquet", parts=["_part"])
                 entries += [(name, "part", f"{path}/_part={part}", "parquet") for part in changed]
             entries += [(name, "no part", f"_part={part}", "parquet") for part in sorted(old.keys() - new.keys())]
         entries += [(name, "replace", self._save(name, df, "replace", "parquet"), "parquet") for name, df in (whole or {}).items()]
