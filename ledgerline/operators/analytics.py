@@ -6,10 +6,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import month_of, mrr_from_annual, pct, round_money, whole_days
+from ledgerline.functions import month_of, mrr_from_annual, pct, whole_days
 from ledgerline.functions.dates import MICROS_PER_DAY
 from ledgerline.functions.text import canonical_label
 from ledgerline.model import AS_OF, Tables
