@@ -347,8 +347,9 @@ def mrr_by_country(t: Tables) -> DataFrame:
     ).orderBy(F.col("mrr").desc(), F.col("country").asc_nulls_first())
 
 
-def mrr_history(t: Tables, first_month_end: datetime = datetime(2021, 2, 1), as_of: datetime = AS_OF) -> DataFrame:
-    """Point-in-time MRR at every month boundary E from ``first_month_end`` to ``as_of``.
+def recurring_by_customer(t: Tables, first_month_end: datetime = datetime(2021, 2, 1), as_of: datetime = AS_OF) -> DataFrame:
+    """Exact annual value (``annual``) and number (``n``) of the subscriptions that each customer has live at
+    every month boundary E from ``first_month_end`` to ``as_of``.
 
     A non-trialing subscription is live at E when started_at <= E < cancelled_at. Its
     plan at E is the new plan of its latest change at or before E, else the old plan of
@@ -410,10 +411,16 @@ def mrr_history(t: Tables, first_month_end: datetime = datetime(2021, 2, 1), as_
         F.coalesce("latest_new", "earliest_old", "plan_id").alias("plan_id"),
     )
     valued = priced(with_plan, t.plans)
-    per_customer = valued.groupBy("month_end", "customer_id").agg(
+    return valued.groupBy("month_end", "customer_id").agg(
         F.sum("annual_value").alias("annual"), F.count(F.lit(1)).alias("n")
     )
-    per_month = per_customer.groupBy("month_end").agg(
+
+
+def mrr_history(t: Tables, first_month_end: datetime = datetime(2021, 2, 1), as_of: datetime = AS_OF) -> DataFrame:
+    """Point-in-time MRR at every month boundary from ``first_month_end`` to ``as_of``."""
+    lo = F.lit(first_month_end.replace(tzinfo=as_of.tzinfo)).cast("timestamp")
+    hi = F.lit(as_of).cast("timestamp")
+    per_month = recurring_by_customer(t, first_month_end, as_of).groupBy("month_end").agg(
         F.sum("annual").alias("annual"),
         F.sum("n").alias("live_subscriptions"),
         F.count(F.lit(1)).alias("live_customers"),

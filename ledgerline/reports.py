@@ -9,15 +9,18 @@ folder (``spark.checkpoint.dir``) and return what they wrote. All use the data's
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.model import AS_OF, TABLE_NAMES, Tables
-from ledgerline.operators import analytics, billing, churn_model, currency, dashboard, event_checks, graphs, lifecycle, metrics, quality, segments, timelines, violations
-from ledgerline.plans import accounts, refresh
+from ledgerline.operators import analytics, billing, churn_model, currency, dashboard, event_checks, graphs, lifecycle, metrics, quality, segments, statements, timelines, violations
+from ledgerline.plans import accounts, corrections, pseudonyms, refresh
 from ledgerline.session import new_work_dir
 from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import load_exchange_rates, load_tables as _load, table_counts, table_path
 from ledgerline import streaming
+from ledgerline.streaming import payment_loss
 
 
 def tables(spark: SparkSession, location: str) -> Tables:
@@ -51,6 +54,14 @@ def mrr_forecast(spark: SparkSession, location: str) -> DataFrame:
     return timelines.mrr_forecast(tables(spark, location))
 
 
+def account_statements(spark: SparkSession, location: str) -> DataFrame:
+    return statements.account_statements(tables(spark, location), AS_OF)
+
+
+def customer_mrr_changes(spark: SparkSession, location: str) -> DataFrame:
+    return statements.customer_mrr_changes(tables(spark, location), AS_OF)
+
+
 def audit_violations(spark: SparkSession, location: str) -> DataFrame:
     return violations.audit_violations(tables(spark, location))
 
@@ -354,6 +365,17 @@ def merge_duplicate_customers(spark: SparkSession, location: str) -> DataFrame:
     return accounts.merge_duplicate_customers(store, store.tables(tables(spark, location)))
 
 
+def billing_corrections(spark: SparkSession, location: str) -> DataFrame:
+    store = work_store(spark, "billing_corrections", location)
+    return corrections.correct_billing(store, store.tables(tables(spark, location)), AS_OF)
+
+
+def pseudonymised_copy(spark: SparkSession, location: str) -> DataFrame:
+    """Uses a new secret, which is forgotten afterwards, so nobody can link the copy to the tables."""
+    store = work_store(spark, "pseudonymised_copy")
+    return pseudonyms.write_pseudonymised_copy(store, tables(spark, location), secrets.token_hex(32))
+
+
 def publish_metrics(spark: SparkSession, location: str) -> DataFrame:
     store = work_store(spark, "publish_metrics")
     return refresh.publish_metrics(store, tables(spark, location), AS_OF)
@@ -419,3 +441,10 @@ def stream_failed_payment_alerts(spark: SparkSession, location: str) -> DataFram
     store = work_store(spark, "stream_failed_payment_alerts")
     _finish(streaming.failed_payment_alerts_stream(spark, _feed_path(location, "payments"), store))
     return streaming.current_alerts(store)
+
+
+def stream_involuntary_churn(spark: SparkSession, location: str) -> DataFrame:
+    tables(spark, location)
+    store = work_store(spark, "stream_involuntary_churn")
+    _finish(payment_loss.lost_invoices_stream(spark, _feed_path(location, "payments"), store, AS_OF))
+    return payment_loss.current_losses(store)
