@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import annual_value
+from ledgerline.session import new_work_dir
 
 
 def plan_catalogue(plans: DataFrame) -> DataFrame:
@@ -81,14 +82,37 @@ def null_safe_key(df: DataFrame, cols: list, prefix: str = "_j") -> tuple[list,
     return out, names
 
 
+# Rows of one key in one bucket of time that a single task may take.
+CROWDED = 1_000_000
+
+
+def in_buckets(line: DataFrame, key: str, time_col: str, order: list, unit: str, crowded: int = CROWDED) -> DataFrame:
+    """Rows with a ``_bucket`` that follows their order within a key: the calendar ``unit`` of ``time_col``.
+
+    If one key has more than ``crowded`` rows in one unit, a bulk load at one instant for example, all rows are sorted
+    into ranges of (key, order) of about equal size instead, and the range is the bucket. Spark finds the bounds of the
+    ranges from a sample, so the rows are written with their range, which a repeated task could not find again.
+    """
+    timed = line.withColumn("_bucket", F.date_trunc(unit, F.col(time_col)))
+    fullest = timed.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    if (fullest or 0) <= crowded:
+        return timed
+    spark = line.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = line.repartitionByRange(ranges, key, *order).withColumn("_bucket", F.spark_partition_id())
+    path = new_work_dir(spark, "ordered")
+    ranged.write.parquet(path)
+    return spark.read.schema(ranged.schema).parquet(path)
+
+
 def running_max_before(line: DataFrame, key: str, time_col: str, order: list, value: str,
-                       count_value: str | None = None, unit: str = "hour") -> DataFrame:
+                       count_value: str | None = None, unit: str = "hour", crowded: int = CROWDED) -> DataFrame:
     """Per ``key``, for every row ordered by ``order``: the maximum of ``value`` over the
     rows before it (``prev_max``) and, optionally, the number of non-NULL
     ``count_value`` up to and including it (``seen``).
 
     A plain window over ``key`` would put all rows of one key in one task. Instead the
-    time line is cut into buckets of ``time_col`` (calendar ``unit``s, hours by default):
+    time line is cut into buckets (``in_buckets``; hours of ``time_col`` by default):
     one aggregation gives each (key, bucket) its maximum and count, a window over the
     bucket rows of a key gives the prefix before each bucket, and a window over (key,
     bucket) finishes the rows inside the bucket. A key holding a large share of rows is
@@ -97,7 +121,7 @@ def running_max_before(line: DataFrame, key: str, time_col: str, order: list, va
     window.
     """
     bucket = "_bucket"
-    with_bucket = line.withColumn(bucket, F.date_trunc(unit, F.col(time_col)))
+    with_bucket = in_buckets(line, key, time_col, order, unit, crowded)
     join_key, join_cols = null_safe_key(with_bucket, [key, bucket])
     counted = count_value or value
     per_bucket = with_bucket.groupBy(key, bucket).agg(
@@ -121,7 +145,7 @@ def running_max_before(line: DataFrame, key: str, time_col: str, order: list, va
 
 
 def next_in_order(line: DataFrame, key: str, time_col: str, order: list, carry: list,
-                  distinct: bool = False, unit: str = "hour") -> DataFrame:
+                  distinct: bool = False, unit: str = "hour", crowded: int = CROWDED) -> DataFrame:
     """Per ``key``, for every row ordered by ``order`` (led by ``time_col``): the values
     of ``carry`` in the next row, as ``next_<column>`` (NULL after the last row).
 
@@ -137,7 +161,7 @@ def next_in_order(line: DataFrame, key: str, time_col: str, order: list, carry:
     join and the window need, and the line is shuffled once instead of twice.
     """
     bucket = "_bucket"
-    with_bucket = line.withColumn(bucket, F.date_trunc(unit, F.col(time_col)))
+    with_bucket = in_buckets(line, key, time_col, order, unit, crowded)
     join_key, join_cols = null_safe_key(with_bucket, [key, bucket])
     keyed = with_bucket.select("*", *join_key)
     if distinct:

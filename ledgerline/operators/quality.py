@@ -95,19 +95,25 @@ def check_enums(t: Tables) -> DataFrame:
 
 
 def check_references(t: Tables) -> DataFrame:
-    """Rows whose non-NULL foreign key matches no id of the referenced table."""
-    parts = []
-    for table, column, target in REFERENCES:
-        # Counting rows by key first keeps a hot key to one row per task in the join.
-        child = getattr(t, table).filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-        parent = getattr(t, target).select(F.col("id").alias(column))
-        orphans = child.join(parent, column, "left_anti")
-        parts.append(
-            orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphans")).select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "orphans"
-            )
-        )
-    return union_all(parts)
+    """Rows whose non-NULL foreign key matches no id of the referenced table.
+
+    Each table is read once for all its keys. Rows are counted by referenced table and key, so a hot key is one row per task,
+    and the counts meet all known ids in one join.
+    """
+    used = []
+    for table, df in t.items():
+        keys = [F.struct(F.lit(i).alias("reference"), F.lit(target).alias("target"), F.col(column).alias("key"))
+                for i, (name, column, target) in enumerate(REFERENCES) if name == table]
+        if keys:
+            used.append(df.select(F.explode(F.array(*keys)).alias("k")).select("k.*").where("key is not null"))
+    columns = [f"n{i}" for i in range(len(REFERENCES))]
+    counts = union_all(used).groupBy("target", "key").agg(*[F.count_if(F.col("reference") == i).alias(c) for i, c in enumerate(columns)])
+    known = union_all([getattr(t, target).select(F.lit(target).alias("target"), F.col("id").alias("key"))
+                       for target in sorted({target for _, _, target in REFERENCES})])
+    orphans = counts.join(known, ["target", "key"], "left_anti").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns])
+    rows = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(c).cast("bigint").alias("orphans"))
+                     for c, (table, column, _) in zip(columns, REFERENCES)])
+    return orphans.select(F.inline(rows))
 
 
 def check_lengths(t: Tables) -> DataFrame:

@@ -1,6 +1,6 @@
 """Typed scans of the seven source tables.
 
-Every table is read with its declared schema. The file's own schema (from the Parquet
+Every table is read with its declared schema. The schema of each of its files (from the Parquet
 footers, no data is scanned) must carry every declared column with the declared type,
 otherwise the load fails: nothing is inferred or silently cast.
 """
@@ -8,7 +8,12 @@ otherwise the load fails: nothing is inferred or silently cast.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,18 +30,45 @@ def table_path(location: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(location, f"{name}.{fmt}")
 
 
+def _footer_schemas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The schema in the footer of each Parquet file, as text."""
+
+    def schema(path: str) -> str:
+        try:
+            files, name = pafs.FileSystem.from_uri(path)
+        except (pa.ArrowException, OSError):
+            return path  # a file system that only Spark can open: the file stands for itself
+        return pq.read_schema(name, filesystem=files).remove_metadata().to_string()
+
+    for batch in batches:
+        yield pd.DataFrame({"path": batch["path"], "schema": batch["path"].map(schema)})
+
+
+def one_file_per_schema(spark: SparkSession, paths: list[str]) -> list[str]:
+    """One file for each different schema among Parquet files; the footers are read by the executors."""
+    tasks = min(len(paths), 4 * spark.sparkContext.defaultParallelism)
+    listed = spark.createDataFrame([(p,) for p in paths], "path string").repartition(tasks)
+    found = listed.mapInPandas(_footer_schemas, "path string, schema string")
+    return [r.path for r in found.groupBy("schema").agg(F.min("path").alias("path")).collect()]
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet", declared: StructType | None = None) -> DataFrame:
-    """Read one table with its declared schema, failing on a schema mismatch."""
+    """Read one table with its declared schema, failing if any of its files has another one."""
     declared = declared or SCHEMAS[name]
-    found = {f.name: f.dataType for f in spark.read.format(fmt).load(path).schema.fields}
-    problems = []
-    for field in declared.fields:
-        if field.name not in found:
-            problems.append(f"{field.name} missing")
-        elif found[field.name] != field.dataType:
-            problems.append(f"{field.name} is {found[field.name].simpleString()}, not {field.dataType.simpleString()}")
-    if problems:
-        raise SchemaMismatch(f"{name} at {path}: " + "; ".join(problems))
+    whole = spark.read.format(fmt).load(path)
+    files = whole.inputFiles() if fmt == "parquet" else []
+    examples = {path: whole} if len(files) < 2 else {
+        file: spark.read.parquet(file) for file in one_file_per_schema(spark, files)}
+    for place, example in examples.items():
+        found = {f.name: f.dataType for f in example.schema.fields}
+        problems = []
+        for field in declared.fields:
+            if field.name not in found:
+                problems.append(f"{field.name} missing")
+            elif found[field.name] != field.dataType:
+                problems.append(f"{field.name} is {found[field.name].simpleString()}, not {field.dataType.simpleString()}")
+        if problems:
+            raise SchemaMismatch(f"{name} at {place}: " + "; ".join(problems))
     return spark.read.schema(declared).format(fmt).load(path)
 
 

@@ -2,7 +2,8 @@
 
 The rows are built here: one hot key spread over many months with several rows inside
 one hour, keys with a single row, a NULL key, NULL times, ties on time broken by id, and
-NULL carried values. Both hourly and monthly buckets are checked.
+NULL carried values. Hourly and monthly buckets are checked, and ranges of rows, which take their place
+if one bucket is crowded.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.common import next_in_order, running_max_before
+from ledgerline.operators.common import in_buckets, next_in_order, running_max_before
 
 
 def line_rows():
@@ -45,13 +46,13 @@ def frame(spark):
     return spark.createDataFrame(line_rows(), "key string, id string, t timestamp, v int")
 
 
-UNITS = pytest.mark.parametrize("unit", ["hour", "month"])
+UNITS = pytest.mark.parametrize("unit, crowded", [("hour", 1000), ("month", 1000), ("hour", 3)])
 
 
 @UNITS
-def test_next_in_order_matches_plain_lead(spark, unit):
+def test_next_in_order_matches_plain_lead(spark, unit, crowded):
     df = frame(spark)
-    got = next_in_order(df, "key", "t", ["t", "id"], ["id", "v"], unit=unit)
+    got = next_in_order(df, "key", "t", ["t", "id"], ["id", "v"], unit=unit, crowded=crowded)
     w = Window.partitionBy("key").orderBy("t", "id")
     want = df.select("*", F.lead("id").over(w).alias("next_id"), F.lead("v").over(w).alias("next_v"))
     cols = ["key", "id", "t", "v", "next_id", "next_v"]
@@ -60,9 +61,9 @@ def test_next_in_order_matches_plain_lead(spark, unit):
 
 
 @UNITS
-def test_running_max_before_matches_plain_window(spark, unit):
+def test_running_max_before_matches_plain_window(spark, unit, crowded):
     df = frame(spark)
-    got = running_max_before(df, "key", "t", ["t", "id"], "v", unit=unit)
+    got = running_max_before(df, "key", "t", ["t", "id"], "v", unit=unit, crowded=crowded)
     w = Window.partitionBy("key").orderBy("t", "id")
     want = df.select(
         "*",
@@ -75,9 +76,16 @@ def test_running_max_before_matches_plain_window(spark, unit):
 
 
 @UNITS
-def test_next_in_order_keeps_repeated_rows_once(spark, unit):
+def test_next_in_order_keeps_repeated_rows_once(spark, unit, crowded):
     df = frame(spark)
     doubled = df.unionByName(df.filter(F.col("key") == "hot")).unionByName(df.filter(F.col("key").isNull()))
-    got = next_in_order(doubled, "key", "t", ["t", "id"], ["id", "v"], distinct=True, unit=unit)
-    want = next_in_order(df, "key", "t", ["t", "id"], ["id", "v"], unit=unit)
+    got = next_in_order(doubled, "key", "t", ["t", "id"], ["id", "v"], distinct=True, unit=unit, crowded=crowded)
+    want = next_in_order(df, "key", "t", ["t", "id"], ["id", "v"], unit=unit, crowded=crowded)
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_rows_of_one_key_at_one_instant_are_spread(spark):
+    rows = spark.range(20000).select(F.lit("hot").alias("key"), F.uuid().alias("id"), F.lit(datetime(2024, 1, 1)).alias("t"))
+    buckets = in_buckets(rows, "key", "t", ["t", "id"], "hour", crowded=1000)
+    sizes = [r["count"] for r in buckets.groupBy("_bucket").count().collect()]
+    assert sum(sizes) == 20000 and max(sizes) < 6000
