@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.model import AS_OF, TABLE_NAMES, Tables
-from ledgerline.operators import analytics, billing, churn_model, currency, dashboard, event_checks, graphs, lifecycle, metrics, quality, segments, statements, timelines, violations
+from ledgerline.operators import analytics, billing, cash, churn_model, currency, dashboard, event_checks, graphs, lifecycle, metrics, quality, segments, statements, timelines, violations
 from ledgerline.plans import accounts, corrections, pseudonyms, refresh
 from ledgerline.session import new_work_dir
 from ledgerline.sources.store import TableStore
@@ -62,6 +62,10 @@ def customer_mrr_changes(spark: SparkSession, location: str) -> DataFrame:
     return statements.customer_mrr_changes(tables(spark, location), AS_OF)
 
 
+def cash_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return cash.cash_forecast(tables(spark, location), AS_OF)
+
+
 def audit_violations(spark: SparkSession, location: str) -> DataFrame:
     return violations.audit_violations(tables(spark, location))
 
