@@ -2,11 +2,14 @@
 
 Test items are cut into windows of consecutive normalised words. Each window is found by
 its longest word, so only words of the corpus that head a window are looked at closer, and
-the whole window is then compared word by word.
+the whole window is then compared word by word. Windows too many to send to every executor are
+found by their hashes instead, and compared in the same way.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,25 +45,52 @@ def item_windows(benchmark: DataFrame, size: int) -> DataFrame:
         "window", "items", longest["word"].alias("head"), (-longest["back"]).alias("place"))
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+def hits_by_head(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """Occurrences of few ``windows``, which every executor holds by their longest words."""
+    start = F.col("at") - F.col("place")
+    return (
+        texts.select("doc_id", "words", F.posexplode("words").alias("at", "word"))
+        .join(F.broadcast(windows), (F.col("word") == F.col("head")) & (start >= 0)
+              & (F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")))
+        .select("doc_id", start.alias("start"), (start + F.size("window")).alias("end"), "items")
+    )
+
+
+def hits_by_digest(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """Occurrences of any number of ``windows``.
+
+    Only a hash and its place are shuffled for each word of the corpus. Words travel once, and only
+    those of documents in which a hash was found.
+    """
+
+    def found(n: int) -> DataFrame:
+        starts = F.when(F.size("words") >= n, F.sequence(F.lit(1), F.size("words") - n + 1))
+        digests = F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, n)))
+        known = windows.where(F.size("window") == n).select(F.xxhash64("window").alias("digest"), "window", "items")
+        return texts.select("doc_id", F.posexplode(digests).alias("start", "digest")).join(known, "digest")
+
+    lengths = [row.n for row in windows.select(F.size("window").alias("n")).distinct().collect()]
+    met = reduce(DataFrame.union, map(found, lengths))
+    places = met.groupBy(F.col("doc_id").alias("met_in")).agg(F.collect_set(F.struct("start", "window", "items")).alias("met"))
+    same = F.filter("met", lambda hit: F.slice("words", hit["start"] + 1, F.size(hit["window"])) == hit["window"])
+    return texts.join(places, F.col("doc_id").eqNullSafe(F.col("met_in"))).select("doc_id", F.explode(same).alias("hit")).select(
+        "doc_id", "hit.start", (F.col("hit.start") + F.size("hit.window")).alias("end"), "hit.items")
+
+
+def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
+                       most_broadcast: int = MOST_BROADCAST_WINDOWS) -> DataFrame:
     """Per document, the words that lie inside a window of a test item.
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence), ``items`` (ids of
     the items with occurring windows, sorted as strings) and ``contaminated``: at least a twentieth
     of the words are hit. An item of fewer words than ``size`` is one window; items and documents
     without words, null texts included, match nothing. ``doc_id`` names a document: repeated rows
-    get the same result each. Other columns are ignored.
+    get the same result each. Other columns are ignored. More than ``most_broadcast`` distinct
+    windows are joined by a shuffle, with the same result.
     """
     windows = settle(item_windows(benchmark, size))
-    heads = F.broadcast(windows) if windows.count() <= MOST_BROADCAST_WINDOWS else windows
     texts = documents.select("doc_id", normal_words(F.col("text")).alias("words"))
-    start = F.col("at") - F.col("place")
-    hits = (
-        texts.select("doc_id", "words", F.posexplode("words").alias("at", "word"))
-        .join(heads, (F.col("word") == F.col("head")) & (start >= 0)
-              & (F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")))
-        .select("doc_id", start.alias("start"), (start + F.size("window")).alias("end"), "items")
-    )
+    hits = (hits_by_head if windows.count() <= most_broadcast else hits_by_digest)(texts, windows)
     # Occurrences in order of their starts: each adds the words beyond the furthest end so far.
     covered = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))),
