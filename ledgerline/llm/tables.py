@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ MOST_BROADCAST_ROWS = 1_000_000
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Folders that ``stored`` wrote in this process, by their names, which are unique.
+_written: dict[str, str] = {}
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The table ``<location>/<name>.parquet``, one file or a folder of part files."""
@@ -32,9 +37,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.option("parquet.dictionary.page.size", 8 << 20).parquet(path)
     finally:
         conf.set(FREE_SHUFFLES, before)
+    _written[os.path.basename(path)] = path
     return df.sparkSession.read.parquet(path)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``stored`` wrote and that no later step reads.
+
+    Other files are left alone, whatever a table was read from.
+    """
+    for table in tables:
+        for name in {os.path.basename(os.path.dirname(file)) for file in table.inputFiles()} & _written.keys():
+            jvm, conf = table.sparkSession._jvm, table.sparkSession._jsc.hadoopConfiguration()
+            path = jvm.org.apache.hadoop.fs.Path(_written.pop(name))
+            path.getFileSystem(conf).delete(path, True)
+
+
 def settle(df: DataFrame) -> DataFrame:
     """``stored`` for the small tables between the steps of an operator."""
     return stored(df, "step")
