@@ -37,6 +37,20 @@ def test_matrix_search_matches_all_products(spark, monkeypatch, block):
     assert found == pytest.approx(nearest_by_force(rows, 20, 7), rel=1e-12)
 
 
+def test_blocks_meet_in_whatever_task_they_are_shuffled_to(spark, monkeypatch):
+    monkeypatch.setattr(matrix_search, "BLOCK", 64)
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged)
+    spark.conf.set(merged, "false")
+    try:
+        rows = [(i, v.tolist(), "x") for i, v in enumerate(np.random.default_rng(6).normal(size=(300, 5)))]
+        found = {(r.query_id, r.rank, r.vec_id): r.score for r in matrix_search.nearest(
+            spark.createDataFrame(rows, NUMBERS), F.col("vec_id") % 20 == 0, k=7).collect()}
+    finally:
+        spark.conf.set(merged, before)
+    assert found == pytest.approx(nearest_by_force([r[:2] for r in rows], 20, 7), rel=1e-12)
+
+
 def test_few_or_no_vectors(spark):
     two = spark.createDataFrame([(0, [1.0, 0.0], "x"), (3, [0.5, 0.5], "x"), (None, [1.0], "x")], NUMBERS)
     assert [tuple(r) for r in matrix_search.nearest(two, F.col("vec_id") % 20 == 0).collect()] == [(0, 1, 3, 0.5)]
