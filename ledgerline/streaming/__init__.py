@@ -59,7 +59,8 @@ def first_deliveries(store: TableStore, sink: str, table: str, time: str, batch:
 
     Repeated deliveries are identical, so a copy carries the same ``time``: only the part of the
     sink within the batch's range of times is searched, and Parquet statistics skip the rest.
-    However late a row or a copy arrives, it is kept once.
+    However late a row or a copy arrives, it is kept once. The ids are merged, never gathered to be
+    sent to every executor, as the sink only grows.
     """
     schema = SCHEMAS[table]
 
@@ -71,7 +72,7 @@ def first_deliveries(store: TableStore, sink: str, table: str, time: str, batch:
         first, last = batch.agg(F.min(micros), F.max(micros)).first()
         start, end = (F.timestamp_micros(F.lit(x).cast("bigint")) for x in (first, last))
         held = store.read(sink, schema).filter(F.col(time).between(start, end) | F.col(time).isNull())
-        return rows.join(held.select("id"), "id", "left_anti").select(*schema.fieldNames())
+        return rows.join(held.select("id").hint("merge"), "id", "left_anti").select(*schema.fieldNames())
 
     return written_once(store, sink, tag, fresh, schema)
 
