@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the payments and lifecycle-event feeds.
 
-Each job reads a feed with ``readStream`` (file order, a bounded number of files per
-micro-batch), keeps its progress in a checkpoint folder of the ``TableStore``, and
+Each job reads a feed with ``readStream`` (file order, a bounded number of bytes or files
+per micro-batch), keeps its progress in a checkpoint folder of the ``TableStore``, and
 writes through ``foreachBatch`` into store tables. Every batch write is tagged with its
 epoch, and a batch whose epoch is already committed is skipped, so a restart that
 replays a batch never writes it twice.
@@ -23,13 +23,18 @@ from ledgerline.operators import metrics
 from ledgerline.sources.store import TableStore
 
 
-def feed(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A table's files as a stream with its declared schema, in file order."""
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+# Bytes of files that a micro-batch takes on.
+BATCH_BYTES = 1 << 30
+
+
+def feed(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table's files as a stream with its declared schema, in file order.
+
+    A micro-batch takes ``files_per_batch`` files, or as many as ``BATCH_BYTES`` allow: each batch looks
+    at what earlier ones left, so a backlog of many small files is cheaper in few batches.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(SCHEMAS[table]).option(*limit).parquet(path)
 
 
 def _checkpoint(store: TableStore, name: str) -> str:
@@ -78,7 +83,7 @@ def first_deliveries(store: TableStore, sink: str, table: str, time: str, batch:
 
 
 def ingest_payments(spark: SparkSession, source: str, store: TableStore, sink: str = "payments_sink",
-                    files_per_batch: int = 1) -> StreamingQuery:
+                    files_per_batch: int | None = None) -> StreamingQuery:
     """Append each payment id once to the ``sink`` table, in whatever order files arrive."""
 
     def write(batch: DataFrame, epoch: int) -> None:
@@ -91,7 +96,7 @@ COUNTRY_TOTALS = "country string, customers bigint, total_payments bigint, total
 
 
 def revenue_by_country_stream(spark: SparkSession, source: str, customers: DataFrame, store: TableStore,
-                              files_per_batch: int = 1) -> StreamingQuery:
+                              files_per_batch: int | None = None) -> StreamingQuery:
     """Keep revenue by country current as succeeded payments arrive.
 
     A batch's new payments are summed per customer, joined to the customer's country and
@@ -139,7 +144,7 @@ def revenue_by_country_stream(spark: SparkSession, source: str, customers: DataF
     return _run(feed(spark, source, "payments", files_per_batch), store, "revenue_by_country", write)
 
 
-def event_counts_stream(spark: SparkSession, source: str, store: TableStore, files_per_batch: int = 1) -> StreamingQuery:
+def event_counts_stream(spark: SparkSession, source: str, store: TableStore, files_per_batch: int | None = None) -> StreamingQuery:
     """Events per (UTC month, event_type), each id once and however late it arrives.
 
     The counts of a batch's new events are added to the ``event_counts`` table.

@@ -140,3 +140,14 @@ def test_late_files_count_like_early_ones(spark, sf001, store):
     assert sorted(streaming.current_alerts(store).collect()) == sorted(streaming.current_alerts(whole).collect())
     raised = store.read(streaming.ALERTS_RAISED, streaming.ALERT_SCHEMA)
     assert raised.count() == raised.select("invoice_id").distinct().count() >= streaming.current_alerts(store).count()
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, sf001, store):
+    payments, pieces = split_feed(os.path.join(sf001, "payments.parquet"), 5)
+    events, event_pieces = split_feed(os.path.join(sf001, "lifecycle_events.parquet"), 5)
+    for n in range(5):
+        deliver(payments, pieces[n], n)
+        deliver(events, event_pieces[n], n)
+    run(streaming.ingest_payments(spark, payments, store, "ingested"))
+    run(streaming.event_counts_stream(spark, events, store))
+    assert [len(store.files(sink)[0]) for sink in ("ingested", "events_sink")] == [1, 1]
