@@ -104,12 +104,12 @@ def revenue_by_country_stream(spark: SparkSession, source: str, customers: DataF
     country table is recomputed as the batch metric does. ``paying_customers`` lists who has
     paid before, so a customer counts once.
     """
-    places = customers.select(F.col("id").alias("customer_id"), "country")
+    places = customers.select(F.col("id").alias("customer_id"), "country").hint("merge")
 
     def first_paid(paid: DataFrame) -> DataFrame:
         ids = paid.select("customer_id")
         known = "paying_customers"
-        return ids.join(store.read(known, ids.schema), "customer_id", "left_anti") if store.exists(known) else ids
+        return ids.join(store.read(known, ids.schema).hint("merge"), "customer_id", "left_anti") if store.exists(known) else ids
 
     def write(batch: DataFrame, epoch: int) -> None:
         tag = f"epoch{epoch}"
@@ -120,7 +120,7 @@ def revenue_by_country_stream(spark: SparkSession, source: str, customers: DataF
             F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments"))
         first = written_once(store, "paying_customers", tag, lambda: first_paid(paid), "customer_id string")
         if not store.tagged("country_totals", tag):
-            flagged = paid.join(first.withColumn("first", F.lit(True)), "customer_id", "left")
+            flagged = paid.join(first.withColumn("first", F.lit(True)).hint("merge"), "customer_id", "left")
             sums = flagged.join(places, "customer_id").groupBy("country").agg(
                 F.count_if("first").alias("customers"),
                 F.sum("payments").alias("total_payments"),

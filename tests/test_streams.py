@@ -151,3 +151,22 @@ def test_a_backlog_of_small_files_is_one_batch(spark, sf001, store):
     run(streaming.ingest_payments(spark, payments, store, "ingested"))
     run(streaming.event_counts_stream(spark, events, store))
     assert [len(store.files(sink)[0]) for sink in ("ingested", "events_sink")] == [1, 1]
+
+
+def test_growing_tables_are_not_gathered_for_broadcast(spark, sf001, store, monkeypatch):
+    folder, pieces = split_feed(os.path.join(sf001, "payments.parquet"), 2)
+    plans, append, replace = [], TableStore.append, TableStore.replace
+
+    def planned(write):
+        def run_write(self, name, df, *args, **kwargs):
+            plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+            return write(self, name, df, *args, **kwargs)
+        return run_write
+
+    monkeypatch.setattr(TableStore, "append", planned(append))
+    monkeypatch.setattr(TableStore, "replace", planned(replace))
+    for n, piece in enumerate(pieces):
+        deliver(folder, piece, n)
+        run(streaming.revenue_by_country_stream(spark, folder, load_tables(spark, sf001).customers, store))
+    assert len(plans) == 8
+    assert [name for name, plan in plans if "BroadcastHashJoin" in plan] == []
