@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -224,30 +224,62 @@ def _alert_state(key, batches, state: GroupState):
                             "failed_attempts": [failed], "raised_now": [due and not raised]})
 
 
+def flag_changes(store: TableStore, raised: str, changed: DataFrame, stands: Column) -> DataFrame:
+    """Invoices whose flag ``stands`` or is in the ``raised`` table; ``raised_now`` marks those new to it."""
+    before = F.lit(False)
+    if store.exists(raised):
+        known = store.read(raised, "invoice_id string").withColumn("known", F.lit(True))
+        changed, before = changed.join(known.hint("merge"), "invoice_id", "left"), F.coalesce("known", F.lit(False))
+    stands = F.coalesce(stands, F.lit(False))
+    return changed.where(stands | before).withColumn("raised_now", stands & ~before)
+
+
+def _alerts_due(store: TableStore, histories: DataFrame) -> DataFrame:
+    """Alert updates from the failures and the earliest success of invoices."""
+    second = F.get(F.sort_array("failures"), F.lit(1))
+    rows = histories.select("invoice_id", "success_at", second.alias("second"), F.size("failures").cast("long").alias("failed_attempts"))
+    at = F.col("second.processed_at")
+    due = at.isNotNull() & (F.col("success_at").isNull() | (F.col("success_at") >= at))
+    return flag_changes(store, ALERTS_RAISED, rows, due).select(
+        "invoice_id", "second.customer_id", F.when(due, at).alias("alerted_at"), "failed_attempts", "raised_now")
+
+
 def failed_payment_alerts_stream(spark: SparkSession, source: str, store: TableStore,
-                                 files_per_batch: int = 1) -> StreamingQuery:
+                                 files_per_batch: int | None = None, endless_retries: bool = False) -> StreamingQuery:
     """One alert per invoice at its second failed attempt without an earlier success.
 
-    A stateful per-invoice operator decides. Each alert is appended once to the
-    ``payment_alerts`` table; what later attempts change about it goes to the
-    ``payment_alert_updates`` log, of which ``current_alerts`` reads the latest row per
-    invoice. Repeated deliveries are recognised however late they come, for which the
-    state store keeps every payment id (on disk, with the recommended settings).
+    Each alert is appended once to the ``payment_alerts`` table; what later attempts change
+    about it goes to the ``payment_alert_updates`` log, of which ``current_alerts`` reads the
+    latest row per invoice. Repeated deliveries are recognised however late they come.
+
+    The state of an invoice is its set of failures and its earliest success. With
+    ``endless_retries`` it has a constant size, for feeds with invoices of very many attempts;
+    each invoice then takes a call of Python, and every payment id is kept as well.
     """
-    attempts = feed(spark, source, "payments", files_per_batch).dropDuplicates(["id"]).select(
-        "id", "invoice_id", "customer_id", "status", "processed_at"
-    )
-    alerts = attempts.groupBy("invoice_id").applyInPandasWithState(
-        _alert_state, ALERT_UPDATE, ALERT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    attempts = feed(spark, source, "payments", files_per_batch).select("id", "invoice_id", "customer_id", "status", "processed_at")
+    if endless_retries:
+        changes = attempts.dropDuplicates(["id"]).groupBy("invoice_id").applyInPandasWithState(
+            _alert_state, ALERT_UPDATE, ALERT_STATE, "update", GroupStateTimeout.NoTimeout
+        )
+    else:
+        # Failures without a time come last.
+        failure = F.struct(F.col("processed_at").isNull().alias("undated"), *ATTEMPT_ORDER, "customer_id")
+        changes = attempts.groupBy("invoice_id").agg(
+            F.collect_set(F.when(F.col("status") == "failed", failure)).alias("failures"),
+            F.min(F.when(F.col("status").isin(*SUCCESS), F.col("processed_at"))).alias("success_at"))
 
     def write(batch: DataFrame, epoch: int) -> None:
         tag = f"epoch{epoch}"
         update = T.StructType([*ALERT_LOG_SCHEMA.fields, T.StructField("raised_now", T.BooleanType())])
-        changed = written_once(store, ALERT_LOG, tag, lambda: batch.withColumn("epoch", F.lit(epoch).cast("bigint")), update)
+
+        def updates() -> DataFrame:
+            alerts = batch if endless_retries else _alerts_due(store, batch)
+            return alerts.withColumn("epoch", F.lit(epoch).cast("bigint"))
+
+        changed = written_once(store, ALERT_LOG, tag, updates, update)
         written_once(store, ALERTS_RAISED, tag, lambda: changed.filter("raised_now").select(*ALERT_SCHEMA.fieldNames()), ALERT_SCHEMA)
 
-    return _run(alerts, store, "payment_alerts", write, output_mode="update")
+    return _run(changes, store, "payment_alerts", write, output_mode="update")
 
 
 def current_alerts(store: TableStore) -> DataFrame:

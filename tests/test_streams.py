@@ -8,6 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasGroupedOpsMixin
 
 from ledgerline import streaming
 from ledgerline.operators import metrics
@@ -170,3 +171,21 @@ def test_growing_tables_are_not_gathered_for_broadcast(spark, sf001, store, monk
         run(streaming.revenue_by_country_stream(spark, folder, load_tables(spark, sf001).customers, store))
     assert len(plans) == 8
     assert [name for name, plan in plans if "BroadcastHashJoin" in plan] == []
+
+
+@pytest.mark.parametrize("endless", [False, True])
+def test_alerts_need_python_only_for_endless_retries(spark, store, monkeypatch, endless):
+    # Made-up attempts: every third invoice fails twice.
+    folder, calls, real = tempfile.mkdtemp(prefix="feed-"), [], PandasGroupedOpsMixin.applyInPandasWithState
+    monkeypatch.setattr(PandasGroupedOpsMixin, "applyInPandasWithState", lambda *args: calls.append(1) or real(*args))
+    rows = spark.range(60).toDF("n").selectExpr(
+        "concat('p', n) as id", "concat('i', n % 30) as invoice_id", "concat('c', n) as customer_id", "cast(1 as decimal(10,2)) as amount",
+        "'card' as payment_method", "if(n % 3 = 0, 'failed', 'succeeded') as status", "timestamp_seconds(1700000000 + n) as processed_at")
+    rows.coalesce(1).write.mode("append").parquet(folder)
+    for _ in range(2):
+        rows.where("id >= 'p30'").coalesce(1).write.mode("append").parquet(folder)
+        run(streaming.failed_payment_alerts_stream(spark, folder, store, endless_retries=endless))
+    assert {(r.invoice_id, r.customer_id, r.failed_attempts) for r in streaming.current_alerts(store).collect()} == {
+        (f"i{i}", f"c{i + 30}", 2) for i in range(0, 30, 3)}
+    assert store.read(streaming.ALERTS_RAISED, streaming.ALERT_SCHEMA).count() == 10
+    assert bool(calls) == endless
