@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasGroupedOpsMixin
 
 from example_tables import AS_OF, example_tables, ts
 from ledgerline.model import SCHEMAS, TABLE_NAMES
@@ -120,6 +121,14 @@ def test_lost_invoices_are_flagged_once_across_restarts(spark, store):
     assert sorted(raised) == ["late", "lost"]
 
 
+def test_a_standing_clock_needs_no_call_of_python_per_invoice(spark, store, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    monkeypatch.delattr(PandasGroupedOpsMixin, "applyInPandasWithState")
+    deliver(spark, folder, [attempt("a1", "lost", "failed", ts(2024, 5, 1))])
+    payment_loss.lost_invoices_stream(spark, folder, store, AS_OF).awaitTermination()
+    assert [r.invoice_id for r in payment_loss.current_losses(store).collect()] == ["lost"]
+
+
 def test_flag_is_raised_when_time_is_over_without_another_payment(spark, store):
     folder = tempfile.mkdtemp(prefix="feed-")
     ends = datetime.now(timezone.utc) + timedelta(seconds=12)
