@@ -81,6 +81,16 @@ def test_only_changed_parts_are_written(spark, store, sf001):
     assert store.read("invoices").count() == 0
 
 
+def test_first_parts_are_written_in_one_pass(spark, store, monkeypatch):
+    monkeypatch.delattr(TableStore, "_part_digests")
+    invoices = example_tables(spark).invoices
+    store.replace_changed({"invoices": invoices})
+    assert store.read("invoices").exceptAll(invoices).isEmpty() and store.read("invoices").count() == invoices.count()
+    other = TableStore(spark, store.root + "-empty")
+    other.replace_changed({"invoices": invoices.limit(0)})
+    assert other.read("invoices").count() == 0
+
+
 def test_one_plan_change_touches_one_part(spark, store):
     t = example_tables(spark)
     refresh.apply_plan_changes(store, t)
